@@ -727,10 +727,6 @@ SELECT road_id, window_end, sum_speed, sum_num, avg_speed, written_at FROM road_
 QUALIFY row_number() OVER (PARTITION BY road_id ORDER BY written_at DESC) = 1
 """
 
-PRUNE_ROAD_STATE_VERSIONS_SQL = """
-SELECT road_id, window_end, sum_speed, sum_num, avg_speed, written_at FROM road_state_store
-QUALIFY row_number() OVER (PARTITION BY road_id ORDER BY written_at DESC) <= 60
-"""
 
 
 # ---------------------------------------------------------------- statistics

@@ -61,13 +61,17 @@ def compact_all(spark: SparkSession, staging_root: str, table_root: str, max_fil
     write_partitions(rows, table_root)
 
 
-def write_flow_table(df: DataFrame, table_root: str, fmt: str = "parquet") -> None:
+def write_flow_table(df: DataFrame, table_root: str, fmt: str = "parquet", max_files: int = 6) -> None:
     """Write fact-table rows under ``time=`` folders, Parquet or the
-    tab-separated text interchange form (null as ``\\N``)."""
+    tab-separated text interchange form (null as ``\\N``), with at most
+    ``max_files`` files per minute."""
+    rows = df.select(*FLOW_COLUMNS)
+    slot = F.pmod(F.xxhash64(*[F.col(c) for c in FLOW_COLUMNS]), F.lit(max_files))
+    rows = rows.repartition("time", slot)
     if fmt == "parquet":
-        df.select(*FLOW_COLUMNS).write.mode("overwrite").partitionBy("time").parquet(table_root)
+        rows.write.mode("overwrite").partitionBy("time").parquet(table_root)
     elif fmt == "text":
-        flow_table_to_text(df).write.mode("overwrite").option("lineSep", "\n").partitionBy("time").text(table_root)
+        flow_table_to_text(rows).write.mode("overwrite").option("lineSep", "\n").partitionBy("time").text(table_root)
     else:
         raise ValueError(f"unknown fact-table format {fmt!r}")
 
@@ -98,3 +102,13 @@ def partition_rows(spark: SparkSession, table: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.concat(F.lit("time="), F.col("time")).alias("partition"), "rows")
     )
+
+
+def register_sink_table(spark: SparkSession, table: str, path: str, fmt: str = "parquet") -> None:
+    """Register the output folder of a streaming file sink as a table.
+
+    The sink's commit log lists the files (and so the ``time`` partitions)
+    of committed batches only; Spark reads through it, so new partitions are
+    visible as soon as their batch commits and no partition is added by hand.
+    """
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING {fmt} LOCATION '{path}'")
