@@ -16,7 +16,7 @@ def _checkpointed(df: DataFrame, i: int, every: int) -> DataFrame:
     return df.checkpoint(eager=True) if i % every == 0 else df.cache()
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_iter: int = 200, checkpoint_every: int = 10) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_iter: int = 200, checkpoint_every: int = 1) -> DataFrame:
     """Stationary visit share of a damped random walk.
 
     ``edges``: (src, dst, weight).  Nodes are the endpoints of any edge;
@@ -24,8 +24,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_it
     relative change of a node falls below ``tol``.  Output (node, rank).
     """
     e = edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("w"))
-    out_w = e.groupBy("src").agg(F.sum("w").alias("W"))
-    e = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("W")).alias("p")).cache()
+    out_w = e.groupBy("src").agg(F.sum("w").alias("out_weight"))
+    e = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")).cache()
     nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct().cache()
     n = nodes.count()
     if n == 0:
@@ -56,7 +56,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_it
     return rank
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 100, checkpoint_every: int = 5) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 100, checkpoint_every: int = 1) -> DataFrame:
     """Component of every node: the least node id reachable over ``links``.
 
     ``nodes``: (node); ``links``: undirected (a, b).  Each round takes the
