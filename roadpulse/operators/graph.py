@@ -16,12 +16,13 @@ def _checkpointed(df: DataFrame, i: int, every: int) -> DataFrame:
     return df.checkpoint(eager=True) if i % every == 0 else df.cache()
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_iter: int = 200, checkpoint_every: int = 1) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_iter: int = 200, checkpoint_every: int = 1, check_every: int = 5) -> DataFrame:
     """Stationary visit share of a damped random walk.
 
     ``edges``: (src, dst, weight).  Nodes are the endpoints of any edge;
     dangling nodes spread their rank evenly.  Iterates until the largest
-    relative change of a node falls below ``tol``.  Output (node, rank).
+    relative change of a node between iterations (checked every
+    ``check_every`` iterations) falls below ``tol``.  Output (node, rank).
     """
     e = edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("out_weight"))
@@ -44,15 +45,17 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_it
         short = 1.0 - (x.agg(F.sum("x")).first()[0] or 0.0)
         new = x.select("node", (F.col("x") + F.lit(short / n)).alias("rank"))
         new = _checkpointed(new, i, checkpoint_every)
-        change = (
-            new.alias("a").join(rank.alias("b"), "node")
-            .agg(F.max(F.abs(F.col("a.rank") - F.col("b.rank")) / F.col("a.rank")))
-            .first()[0]
-        )
         x.unpersist()
+        if i % check_every == 0:
+            change = (
+                new.alias("a").join(rank.alias("b"), "node")
+                .agg(F.max(F.abs(F.col("a.rank") - F.col("b.rank")) / F.col("a.rank")))
+                .first()[0]
+            )
+            if change is not None and change < tol:
+                rank = new
+                break
         rank = new
-        if change is not None and change < tol:
-            break
     return rank
 
 
