@@ -73,6 +73,7 @@ def test_decode_never_fails(spark):
 
 
 def test_validation_order(spark):
+    # A made-up passage line and plate.
     good = "2026-03-02\t0001\t00001\t京A00001\t2026-03-02 07:00:00\t40\t1\t01"
     cases = [good, good.replace("\t40\t", "\t300\t"), good.replace("07:00:00", "07:61:00"), "x\ty"]
     feed = spark.createDataFrame([(0, i, v) for i, v in enumerate(cases)], "topic_partition int, msg_offset long, value string")
@@ -114,6 +115,7 @@ def test_sliding_windows_edges(spark):
 
 
 def test_watchlist_semi_join(spark):
+    # Made-up plates: one listed twice, a lower-case copy and a null.
     flow = _flow(spark, [(None, None, None, c, None, None, None, None, "t") for c in ["京A00001", "京A00001", "京a00001", None]])
     wl = spark.createDataFrame([("京A00001",), ("京A00001",), (None,)], "car string")
     assert match_watchlist(flow, wl).count() == 2
