@@ -59,34 +59,30 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_it
     return rank
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 100, checkpoint_every: int = 1) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Component of every node: the least node id reachable over ``links``.
 
     ``nodes``: (node); ``links``: undirected (a, b).  Each round takes the
     least label among a node and its neighbours, then jumps each label to
     its own label (pointer jumping), which shortens long paths quickly.
-    Stops when no label changes.  Output (node, component).
+    Runs until no label changes; labels only fall, so that point is always
+    reached.  Output (node, component).
     """
     both = links.select(F.col("a").alias("u"), F.col("b").alias("v")).union(
         links.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    ).distinct().cache()
-    label = nodes.select("node", F.col("node").alias("label")).cache()
-    for i in range(1, max_iter + 1):
-        via = (
-            both.join(label, both["v"] == label["node"])
-            .groupBy("u")
-            .agg(F.min("label").alias("nl"))
-        )
+    ).where("u != v").distinct().checkpoint()
+    label = nodes.select("node", F.col("node").alias("label")).distinct()
+    if both.isEmpty():
+        return label.withColumnRenamed("label", "component")
+    changed = True
+    while changed:
+        via = both.join(label, both["v"] == label["node"]).groupBy("u").agg(F.min("label").alias("nl"))
         step = label.join(via, label["node"] == via["u"], "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
+            "node", F.col("label").alias("old"), F.least("label", "nl").alias("label")
         )
         jumped = step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.node"), "left").select(
-            F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label")
-        )
-        jumped = _checkpointed(jumped, i, checkpoint_every)
-        changed = jumped.alias("n").join(label.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).count()
-        label.unpersist()
-        label = jumped
-        if changed == 0:
-            break
-    return label.select("node", F.col("label").alias("component"))
+            "s.node", "s.old", F.least("s.label", "t.label").alias("label")
+        ).checkpoint()
+        changed = not jumped.where("label != old").isEmpty()
+        label = jumped.select("node", "label")
+    return label.withColumnRenamed("label", "component")

@@ -8,7 +8,6 @@ folder of its own under the system temp directory.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,9 +64,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A new, empty folder for one run of one job under the checkpoint root."""
-    root = checkpoint_root(spark)
-    path = f"{root}/runs/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """Path of a new folder for one run of one job; Spark creates it on the first write."""
+    return f"{checkpoint_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
