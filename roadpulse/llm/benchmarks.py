@@ -159,6 +159,17 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, into: str
     return found
 
 
+def without_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+    """The rows of ``docs`` that share no passage with any item; all columns stay."""
+    kept, passes = docs, 0
+    for block in _blocks(items):
+        kept = saved(kept, "passages") if passes else kept
+        shared = docs.sparkSession.sparkContext.broadcast(block)
+        kept = kept.where(_search(F.col("text"), shared, uuid.uuid4().hex, window)["n_hit"] == 0)
+        passes += 1
+    return kept
+
+
 def _merged(one: Column, other: Column, text: Column) -> Column:
     """Both finds of one document as one; words in both count once."""
 

@@ -12,7 +12,6 @@ made of two codeword indices.  Every meeting is verified by the bit distance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import combinations
 
@@ -22,7 +21,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.storage import saved
+from roadpulse.llm.links import close_links
+from roadpulse.llm.storage import saved, small
 from roadpulse.operators.graph import connected_components
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -32,8 +32,6 @@ GENERATOR = 0b110001110101
 # First bit and width of each fingerprint segment; the last two leave code bits unused.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
 MOST_BITS = 3
-# Groups up to this size are compared neighbour by neighbour, larger ones by search.
-SMALL_GROUP = 16
 
 
 def simhash(text: str | None, shingle: int) -> int:
@@ -113,93 +111,39 @@ def _keys(fp: Column) -> Column:
     return of(fp)
 
 
-def _close(a: np.ndarray, b: np.ndarray, bits: int) -> np.ndarray:
-    return np.bitwise_count(a ^ b) <= bits
-
-
-def spanning_links(members: np.ndarray, bits: int) -> list[np.ndarray]:
-    """Links that join what is reachable within one group, without listing its pairs.
+def near_copy_groups(docs: DataFrame, shingle: int, bits: int = MOST_BITS) -> DataFrame:
+    """Every row's doc_id, fingerprint ``fp``, ``group`` and ``component_id``, and ``row``, a hash of id and text.
 
-    A member leaves the pool when something reaches it, so a dense group costs
-    about one comparison a member.
+    A group is all that is reachable over fingerprints at most ``bits`` apart,
+    named by its least fingerprint; ``component_id`` is its smallest doc_id.
+    Equal fingerprints are grouped first, so copies add no comparisons.  Null
+    and blank texts share fingerprint zero; null ids never name a component
+    unless it has no other.
     """
-    links, pool = [], np.unique(members)
-    while len(pool):
-        first, pool, reached = pool[0], pool[1:], [pool[:1]]
-        while reached and len(pool):
-            for member in reached.pop():
-                close = _close(pool, member, bits)
-                if close.any():
-                    reached.append(pool[close])
-                    links.append(np.stack([np.full(close.sum(), first), pool[close]]))
-                    pool = pool[~close]
-    return links
-
-
-def group_links(keys: np.ndarray, members: np.ndarray, bits: int) -> list[np.ndarray]:
-    """Verified links within whole groups of equal, sorted keys."""
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    sizes = np.diff(np.append(starts, len(keys)))
-    links = []
-    for start, size in zip(starts[sizes > SMALL_GROUP], sizes[sizes > SMALL_GROUP]):
-        links += spanning_links(members[start : start + size], bits)
-    small = np.repeat(sizes <= SMALL_GROUP, sizes)
-    keys, members = keys[small], members[small]
-    for lag in range(1, min(SMALL_GROUP, len(keys))):
-        same = np.flatnonzero(keys[lag:] == keys[:-lag])
-        if not len(same):
-            break
-        a, b = members[same], members[same + lag]
-        links.append(np.stack([a, b])[:, _close(a, b, bits) & (a != b)])
-    return links
-
-
-def close_links(fingerprints: DataFrame, bits: int) -> DataFrame:
-    """Links (a, b) that connect all of the distinct ``fp`` within ``bits`` of each other."""
     if bits > MOST_BITS:
         raise ValueError(f"the keys find distances up to {MOST_BITS} bits")
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found(links: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            if links:
-                a, b = np.unique(np.concatenate(links, axis=1), axis=1).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-
-        held: list[tuple[np.ndarray, np.ndarray]] = []  # of the group that may go on in the next batch
-        for batch in batches:
-            keys, members = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            if not len(keys):
-                continue
-            members = members.view(np.uint64)
-            last = int(np.searchsorted(keys, keys[-1]))
-            if last or held and held[-1][0][-1] != keys[0]:
-                whole = [*held, (keys[:last], members[:last])]
-                yield from found(group_links(*(np.concatenate(x) for x in zip(*whole)), bits))
-                held = []
-            held.append((keys[last:], members[last:]))
-        if held:
-            yield from found(group_links(*(np.concatenate(x) for x in zip(*held)), bits))
-
-    rows = fingerprints.select(F.explode(_keys(F.col("fp"))).alias("key"), "fp")
-    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(link, "a bigint, b bigint").distinct()
+    row = F.xxhash64("doc_id", "text").alias("row")
+    prints = saved(docs.select("doc_id", row, fingerprint(F.col("text"), shingle).alias("fp")), "fingerprints")
+    groups = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    links = saved(close_links(groups.select(F.explode(_keys(F.col("fp"))).alias("key"), "fp"), bits), "fingerprint-links")
+    ends = links.select(F.col("a").alias("node")).union(links.select("b"))
+    # Only linked fingerprints need a lookup; every other one is a group of its own.
+    parts = connected_components(ends, links).select(F.col("node").alias("fp"), F.col("component").alias("group"))
+    least = groups.join(parts, "fp").groupBy("group").agg(F.min("first_id").alias("least_id"))
+    names = groups.join(parts.join(least, "group"), "fp", "left")
+    names = names.select("fp", F.coalesce("group", "fp").alias("group"), F.coalesce("least_id", "first_id").alias("component_id"))
+    return prints.join(names, "fp").select("doc_id", "row", "fp", "group", "component_id")
 
 
-def near_copy_groups(docs: DataFrame, shingle: int, bits: int = MOST_BITS) -> DataFrame:
-    """Every row's doc_id, fingerprint ``fp`` and ``component_id``.
+def first_of_groups(docs: DataFrame, shingle: int, bits: int = MOST_BITS) -> DataFrame:
+    """``docs`` with one row for each group of near copies: the one with the smallest id.
 
-    The component is the smallest doc_id among the documents reachable over
-    fingerprints at most ``bits`` apart.  Equal fingerprints are grouped
-    first, so copies add no comparisons.  Null and blank texts share
-    fingerprint zero; null ids never name a component unless it has no other.
+    A row without id stays only if no other in its group has one.
     """
-    prints = saved(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fp")), "fingerprints")
-    groups = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    links = saved(close_links(groups, bits), "fingerprint-links")
-    ends = links.select(F.col("a").alias("node")).union(links.select("b"))
-    parts = connected_components(ends, links).withColumnRenamed("node", "fp")
-    # Only linked fingerprints need a lookup; every other group is a component of its own.
-    linked = groups.join(parts, "fp")
-    least = linked.groupBy("component").agg(F.min("first_id").alias("least_id"))
-    named = linked.join(least, "component").select("fp", "least_id")
-    names = groups.join(named, "fp", "left").select("fp", F.coalesce("least_id", "first_id").alias("component_id"))
-    return prints.join(names, "fp").select("doc_id", "fp", "component_id")
+    found = near_copy_groups(docs, shingle, bits).groupBy("group", "doc_id", "row").agg(F.count("*").alias("n"))
+    best = found.groupBy("group").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row", "n")).alias("best"))
+    best = saved(best.select("best.row", "best.n"), "kept-documents")
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("row")).join(small(best.select("row")), "row", "left_semi")
+    if not best.where("n > 1").isEmpty():  # rows that repeat id and text
+        rows = rows.dropDuplicates(["row"])
+    return rows.select("doc.*")

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import benchmarks, near_copies, packing, quality, secret_scan, toxicity, training_order
+from roadpulse.llm import benchmarks, domain_loss, lines, near_copies, packing, quality, search, secret_scan, toxicity, training_order
 from roadpulse.llm.labelled import held_out, labelled_sample
-from roadpulse.llm.storage import saved
+from roadpulse.llm.storage import saved, small
 from roadpulse.llm.tokens import default_vocabulary
 from roadpulse.session import run_dir
 
@@ -103,3 +103,21 @@ def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as shuffled training shards; where each sequence of 2048 tokens went."""
     docs = _table(spark, tables_dir, "documents")
     return training_order.write_training_order(docs, run_dir(spark, "training-shards"), default_vocabulary(), length=2048, per_shard=8192, key=1)
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents, without the lines that an earlier document has in equal or similar form."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return lines.drop_repeated_lines(docs)
+
+
+def loss_against_good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much better each document fits the documents labelled good than the whole corpus."""
+    good = _table(spark, tables_dir, "labels").where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
+    return domain_loss.domain_loss(_table(spark, tables_dir, "documents"), small(saved(good, "target-ids")))
+
+
+def most_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that best match each document whose id is divisible by 50."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return search.top_documents(docs, docs.where("doc_id % 50 = 0"), k=10)

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadpulse.session import run_dir
 
+# Rows of a table that goes to every executor; larger ones are joined by a shuffle.
+MOST_BROADCAST_ROWS = 1_000_000
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once and return it as read back.
@@ -16,3 +20,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small(stored: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast if it is small enough."""
+    return F.broadcast(stored) if stored.count() <= MOST_BROADCAST_ROWS else stored
