@@ -22,4 +22,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int,
     """
     known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"), folds, fold))
     chosen = known.groupBy("doc_id").agg(F.max(label).cast("int").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    return saved(docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label"), f"labelled-{label}")
+    return saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label"), f"labelled-{label}")
