@@ -61,26 +61,34 @@ def spanning_links(prints: np.ndarray, bits: int, agree: Callable[[int, np.ndarr
     return links
 
 
-def group_links(keys: np.ndarray, prints: np.ndarray, bits: int) -> list[np.ndarray]:
-    """Links between the fingerprints of each group of equal, sorted keys."""
+def group_links(keys: np.ndarray, prints: np.ndarray, bits: int, counts: Callable[..., np.ndarray] | None = None) -> list[np.ndarray]:
+    """Links (key, a, b) between the fingerprints of each group of equal, sorted keys.
+
+    ``counts(key, a, b)`` may say which pairs count under a key at all.
+    """
     starts, sizes = group_bounds(keys)
     links = []
     for start, size in zip(starts[sizes > SMALL_GROUP], sizes[sizes > SMALL_GROUP]):
-        members = np.unique(prints[start : start + size])
-        links += [members[x] for x in spanning_links(members, bits)]
+        key, members = keys[start], np.unique(prints[start : start + size])
+        agree = counts and (lambda i, others: counts(key, members[i], members[others]))
+        for pair in spanning_links(members, bits, agree):
+            links.append(np.stack([np.full(pair.shape[1], key).view(np.uint64), *members[pair]]))
     small = np.repeat(sizes <= SMALL_GROUP, sizes)
     keys, prints = keys[small], prints[small]
     for lag in range(1, min(SMALL_GROUP, len(keys))):
         same = np.flatnonzero(keys[lag:] == keys[:-lag])
         if not len(same):
             break
-        pairs = np.stack([prints[same], prints[same + lag]])
-        links.append(pairs[:, (np.bitwise_count(pairs[0] ^ pairs[1]) <= bits) & (pairs[0] != pairs[1])])
+        key, a, b = keys[same], prints[same], prints[same + lag]
+        near = (np.bitwise_count(a ^ b) <= bits) & (a != b)
+        if counts:
+            near[near] = counts(key[near], a[near], b[near])
+        links.append(np.stack([key.view(np.uint64), a, b])[:, near])
     return links
 
 
-def close_links(keyed: DataFrame, bits: int) -> DataFrame:
-    """Links (a, b) that connect all fingerprints within ``bits`` of each other under a common key.
+def close_links(keyed: DataFrame, bits: int, counts: Callable[..., np.ndarray] | None = None) -> DataFrame:
+    """Links (key, a, b) that connect all fingerprints within ``bits`` of each other under a common key.
 
     ``keyed``: (key, fp), a row for each key of each distinct fingerprint.
     """
@@ -88,10 +96,9 @@ def close_links(keyed: DataFrame, bits: int) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches):
             keys, prints = (c.to_numpy() for c in group.columns)
-            links = group_links(keys, prints.view(np.uint64), bits)
+            links = group_links(keys, prints.view(np.uint64), bits, counts)
             if links:
-                a, b = np.unique(np.concatenate(links, axis=1), axis=1).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(links, axis=1).view(np.int64)], ["key", "a", "b"])
 
     rows = keyed.select("key", "fp").repartition("key").sortWithinPartitions("key")
-    return rows.mapInArrow(link, "a bigint, b bigint").distinct()
+    return rows.mapInArrow(link, "key bigint, a bigint, b bigint")

@@ -125,7 +125,8 @@ def near_copy_groups(docs: DataFrame, shingle: int, bits: int = MOST_BITS) -> Da
     row = F.xxhash64("doc_id", "text").alias("row")
     prints = saved(docs.select("doc_id", row, fingerprint(F.col("text"), shingle).alias("fp")), "fingerprints")
     groups = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    links = saved(close_links(groups.select(F.explode(_keys(F.col("fp"))).alias("key"), "fp"), bits), "fingerprint-links")
+    keyed = groups.select(F.explode(_keys(F.col("fp"))).alias("key"), "fp")
+    links = saved(close_links(keyed, bits).select("a", "b").distinct(), "fingerprint-links")
     ends = links.select(F.col("a").alias("node")).union(links.select("b"))
     # Only linked fingerprints need a lookup; every other one is a group of its own.
     parts = connected_components(ends, links).select(F.col("node").alias("fp"), F.col("component").alias("group"))
