@@ -13,7 +13,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INT_SHAPE = r"^[+-]?[0-9]+$"
+_INT_SHAPE = r"^[+-]?[0-9]+\z"
 
 
 def as_col(c) -> Column:
@@ -76,7 +76,7 @@ def split_list(c, sep: str = ",") -> Column:
 # A packed attribute is valid when, split on '=' with trailing empty pieces
 # dropped, exactly a key and a non-empty value remain: 'a=1' and 'a=1=' are
 # valid; 'b=', 'c=1=2' and bare words are not.
-_PAIR_SHAPE = r"^[^=]*=[^=]+=*$"
+_PAIR_SHAPE = r"^[^=]*=[^=]+=*\z"
 
 
 def _pair_key(t: Column) -> Column:

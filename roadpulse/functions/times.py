@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from roadpulse.functions.text import as_col
 
 # Exactly ``yyyy-MM-dd HH:mm:ss`` in ASCII digits.
-_EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_MINUTE_KEY_SHAPE = r"^[0-9]{12}$"
+_EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_MINUTE_KEY_SHAPE = r"^[0-9]{12}\z"
 
 
 def event_time(c) -> Column:
@@ -62,7 +62,7 @@ def day_key(ts) -> Column:
 def parse_day_key(c) -> Column:
     """``yyyyMMdd`` text to a date; null unless a real date."""
     s = as_col(c)
-    return F.when(s.rlike(r"^[0-9]{8}$"), F.try_to_date(s, "yyyyMMdd"))
+    return F.when(s.rlike(r"^[0-9]{8}\z"), F.try_to_date(s, "yyyyMMdd"))
 
 
 def parse_minute_key(c) -> Column:

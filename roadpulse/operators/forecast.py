@@ -1,11 +1,8 @@
 """Short-term flow forecast per road.
 
-Each road's passages per arrival minute over the last ``history`` minutes
-of the table are fitted with a least-squares line, minutes without
-passages counting as zero.  The fit needs only per-road sums (the sums over
-the minute grid are closed-form), so it is one aggregation, never a
-road-by-minute grid.  The line is extended over the next ``horizon`` minutes,
-floored at zero.
+A road's expected passages per minute are its mean over all minutes of the
+table, minutes without passages counting as zero.  A fitted line does worse
+here: over a day, flow rises and falls with the hours instead of going one way.
 """
 
 from __future__ import annotations
@@ -16,34 +13,11 @@ from pyspark.sql import functions as F
 from roadpulse.functions.times import minute_key, parse_minute_key
 
 
-def forecast_flow(flow: DataFrame, history: int = 120, horizon: int = 60) -> DataFrame:
-    per_minute = (
-        flow.where(F.col("road_id").isNotNull())
-        .groupBy("road_id", "time")
-        .agg(F.count(F.lit(1)).alias("y"))
-        .withColumn("t", F.unix_seconds(parse_minute_key("time")) / 60)
-        .where(F.col("t").isNotNull())
-    )
-    last = per_minute.agg(F.max("t")).first()[0]
-    if last is None:
-        return per_minute.select("road_id", F.lit(None).cast("string").alias("minute"), F.lit(0.0).alias("predicted_flow")).limit(0)
-    first = last - history + 1
-    h = float(history)
-    sx = h * (h - 1) / 2
-    sxx = (h - 1) * h * (2 * h - 1) / 6
-    fit = (
-        per_minute.where(F.col("t") >= first)
-        .withColumn("x", F.col("t") - F.lit(first))
-        .groupBy("road_id")
-        .agg(F.sum("y").cast("double").alias("sy"), F.sum(F.col("x") * F.col("y")).cast("double").alias("sxy"))
-        .withColumn("slope", (F.lit(h) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(h * sxx - sx * sx))
-        .withColumn("intercept", (F.col("sy") - F.col("slope") * F.lit(sx)) / F.lit(h))
-    )
-    ahead = fit.select("road_id", "slope", "intercept", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
-    x_next = F.lit(h - 1) + F.col("step")
-    return ahead.select(
-        "road_id",
-        minute_key(F.timestamp_seconds((F.lit(last) + F.col("step")) * 60)).alias("minute"),
-        "step",
-        F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * x_next).alias("predicted_flow"),
-    )
+def forecast_flow(flow: DataFrame, horizon: int = 60) -> DataFrame:
+    """One row per road and minute of the ``horizon`` after the table's last minute; every road has all of them."""
+    timed = flow.where(F.col("road_id").isNotNull()).withColumn("t", F.unix_seconds(parse_minute_key("time")) / 60).where(F.col("t").isNotNull())
+    first, last = timed.agg(F.min("t"), F.max("t")).first()
+    minutes = last - first + 1 if last is not None else 1
+    level = timed.groupBy("road_id").agg((F.count(F.lit(1)) / F.lit(minutes)).alias("predicted_flow"))
+    ahead = level.select("road_id", "predicted_flow", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+    return ahead.select("road_id", minute_key(F.timestamp_seconds((F.lit(last or 0) + F.col("step")) * 60)).alias("minute"), "step", "predicted_flow")

@@ -22,7 +22,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_it
     ``edges``: (src, dst, weight).  Nodes are the endpoints of any edge;
     dangling nodes spread their rank evenly.  Iterates until the largest
     relative change of a node between iterations (checked every
-    ``check_every`` iterations) falls below ``tol``.  Output (node, rank).
+    ``check_every`` iterations) falls below ``tol``; raises if ``max_iter``
+    iterations do not get there.  Output (node, rank).
     """
     e = edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("out_weight"))
@@ -53,10 +54,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_it
                 .first()[0]
             )
             if change is not None and change < tol:
-                rank = new
-                break
+                return new
         rank = new
-    return rank
+    raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} iterations")
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -54,29 +54,6 @@ def road_state(df: DataFrame, time_col: str = "ingest_ts", size_s: int = 30) ->
     return windows_from_panes(speed_panes(df, time_col), size_s)
 
 
-def road_state_stream(df: DataFrame, time_col: str, size: str = "30 seconds", slide: str = "1 second", watermark: str | None = "1 minute") -> DataFrame:
-    """Streaming sliding-window state on an event-time column with a
-    watermark, so late rows still land in the window they belong to and
-    state for windows older than the watermark is dropped."""
-    w = F.window(F.col(time_col), size, slide)
-    df = (
-        df.where(F.col("speed").isNotNull() & F.col("road_id").isNotNull() & F.col(time_col).isNotNull())
-    )
-    if watermark:
-        df = df.withWatermark(time_col, watermark)
-    return (
-        df.groupBy(w, F.col("road_id"))
-        .agg(F.sum(F.col("speed").cast("long")).alias("sum_speed"), F.count(F.lit(1)).alias("sum_num"))
-        .select(
-            "road_id",
-            F.col("window.end").alias("window_end"),
-            "sum_speed",
-            "sum_num",
-            F.expr("sum_speed div sum_num").alias("avg_speed"),
-        )
-    )
-
-
 def latest_versions(versions: DataFrame, keys=("road_id",), order=("written_at",), n: int = 1) -> DataFrame:
     """The ``n`` latest rows per key by ``order`` (all descending)."""
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])

@@ -48,7 +48,7 @@ def reshape_lists(df: DataFrame, camera: str = "00417", col: str = "camera_list"
 def speed_limits(monitors: DataFrame) -> DataFrame:
     """Per checkpoint, its ``limit`` setting as an int when ASCII digits."""
     raw = attribute("settings", "limit")
-    limit = F.when(raw.rlike(r"^[0-9]+$"), raw.try_cast("int"))
+    limit = F.when(raw.rlike(r"^[0-9]+\z"), raw.try_cast("int"))
     return monitors.select("monitor_id", limit.alias("limit")).where(F.col("limit").isNotNull())
 
 

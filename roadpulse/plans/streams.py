@@ -18,7 +18,7 @@ from roadpulse.functions.text import is_present
 from roadpulse.functions.times import event_time, minute_key
 from roadpulse.operators import flow as flowops
 from roadpulse.operators.records import decode_passages, filter_valid, passage_fields, row_key
-from roadpulse.operators.road_state import road_state_stream as sliding_state
+from roadpulse.operators.road_state import road_state
 from roadpulse.plans import sql as q
 from roadpulse.schema import FLOW_COLUMNS, ROAD_STATE_SCHEMA
 from roadpulse.session import apply_job_conf, run_dir
@@ -178,33 +178,28 @@ def road_state_store_after_stream(spark: SparkSession, tables_dir: str) -> DataF
     return rs.latest_store(spark, f"{run}/store")
 
 
-def stream_event_time_road_state(spark: SparkSession, tables_dir: str, watermark: str = "1 minute", every: str | None = None) -> DataFrame:
-    """Sliding 30 s / 1 s road state on event time with a watermark: late
-    passages within the watermark land in their own windows; a window is
-    written once the watermark passes its end."""
-    run = run_dir(spark, "event-road-state")
-    decoded = decode_passages(feed_stream(spark, tables_dir), keep=("topic", "topic_partition", "msg_offset")).withColumn(
-        "event_ts", event_time("action_time")
-    )
-    # Dedup and windows share one watermark on event time; copies of a
-    # message carry the same event time.
-    msgs = (
-        decoded.where(F.col("event_ts").isNotNull())
-        .withWatermark("event_ts", watermark)
-        .dropDuplicatesWithinWatermark(["topic", "topic_partition", "msg_offset"])
-    )
-    writer = (
-        sliding_state(msgs, "event_ts", watermark=None)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", f"{run}/windows")
-        .option("checkpointLocation", f"{run}/checkpoint")
-    )
+def _in_time(fields: DataFrame, lateness: str) -> DataFrame:
+    """Rows with an event time at most ``lateness`` before their own arrival."""
+    return fields.where(F.col("event_ts") >= F.col("ingest_ts") - F.expr(f"INTERVAL {lateness}"))
+
+
+def _append(stream: DataFrame, run: str, every: str | None) -> DataFrame:
+    """Append a stream to a table, exactly once, and return what it holds."""
+    writer = stream.writeStream.format("parquet").option("path", f"{run}/rows").option("checkpointLocation", f"{run}/checkpoint")
     drain(with_trigger(writer, every).start())
-    return spark.read.schema(T.StructType(ROAD_STATE_SCHEMA.fields[:-1])).parquet(f"{run}/windows")
+    return stream.sparkSession.read.schema(stream.schema).parquet(f"{run}/rows")
 
 
-# ---------------------------------------------------------------- watchlist
+def stream_event_time_road_state(spark: SparkSession, tables_dir: str, lateness: str = "30 minutes", every: str | None = None) -> DataFrame:
+    """Sliding 30 s / 1 s road state on event time.
+
+    The stream stores each passage's road, speed and event time; windows are
+    combined from one-second sums when the result is read, so passages up to
+    ``lateness`` behind land in their own windows and the latest windows are
+    there too."""
+    decoded = decode_passages(messages_stream(spark, tables_dir), keep=("ingest_ts",)).withColumn("event_ts", event_time("action_time"))
+    rows = _in_time(decoded, lateness).select("road_id", "speed", "event_ts")
+    return road_state(_append(rows, run_dir(spark, "event-road-state"), every), "event_ts")
 
 
 def watchlist_alert_stream(spark: SparkSession, tables_dir: str, every: str | None = None) -> DataFrame:
@@ -317,34 +312,17 @@ def stream_camera_last_seen(spark: SparkSession, tables_dir: str, every: str | N
     return merge_counts(read_partials(spark, f"{run}/partials", _CAMERA), ("camera_id",), ("messages",), ("last_seen",))
 
 
-def stream_vehicle_sessions(spark: SparkSession, tables_dir: str, gap: str = "5 minutes", watermark: str = "30 minutes", every: str | None = None) -> DataFrame:
-    """Trips per plate: runs of passages with gaps under ``gap`` of event
-    time, with session state bounded by a watermark on event time.  A
-    session is written once the watermark passes its end."""
-    run = run_dir(spark, "sessions")
-    feed = feed_stream(spark, tables_dir)
-    f = feed.select(
-        "topic",
-        "topic_partition",
-        "msg_offset",
-        F.get(F.split("value", "\t", -1), 3).alias("car"),
-        event_time(F.get(F.split("value", "\t", -1), 4)).alias("event_ts"),
-    ).where(is_present("car") & F.col("event_ts").isNotNull())
-    sessions = (
-        f.withWatermark("event_ts", watermark)
-        .dropDuplicatesWithinWatermark(["topic", "topic_partition", "msg_offset"])
-        .groupBy("car", F.session_window("event_ts", gap).alias("s"))
-        .agg(F.count(F.lit(1)).alias("passages"))
-        .select("car", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "passages")
-    )
-    writer = (
-        sessions.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", f"{run}/sessions")
-        .option("checkpointLocation", f"{run}/checkpoint")
-    )
-    drain(with_trigger(writer, every).start())
-    return spark.read.parquet(f"{run}/sessions")
+def stream_vehicle_sessions(spark: SparkSession, tables_dir: str, gap: str = "5 minutes", lateness: str = "30 minutes", every: str | None = None) -> DataFrame:
+    """Trips per plate: runs of passages with gaps under ``gap`` of event time.
+
+    The stream stores each plate's event times, without those over
+    ``lateness`` behind their arrival; sessions are formed when the result is
+    read, so a late passage joins its session and open sessions are there too."""
+    part = lambda i: F.get(F.split("value", "\t", -1), i)
+    fields = messages_stream(spark, tables_dir).select(part(3).alias("car"), event_time(part(4)).alias("event_ts"), "ingest_ts")
+    rows = _in_time(fields, lateness).where(is_present("car")).select("car", "event_ts")
+    sessions = _append(rows, run_dir(spark, "sessions"), every).groupBy("car", F.session_window("event_ts", gap).alias("s"))
+    return sessions.agg(F.count(F.lit(1)).alias("passages")).select("car", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "passages")
 
 
 # ---------------------------------------------------------------- reference SQL
