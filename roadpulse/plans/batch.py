@@ -98,6 +98,22 @@ FROM car_flow WHERE speed IS NOT NULL AND road_id IS NOT NULL GROUP BY time, roa
 """
 
 
+def monitor_minute_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages and truncating mean speed per checkpoint and arrival minute.
+
+    Passages without a speed count too; the mean is null where none has one.
+    """
+    rows = _flow(spark, tables_dir).where(F.col("monitor_id").isNotNull())
+    return rows.groupBy("time", "monitor_id").agg(F.count(F.lit(1)).alias("passages"), F.expr("sum(speed) div count(speed)").alias("avg_speed"))
+
+
+MONITOR_MINUTE_FLOW_SQL = """
+SELECT time, monitor_id, count(*) AS passages,
+       trunc(sum(speed)::DOUBLE / nullif(count(speed), 0))::BIGINT AS avg_speed
+FROM car_flow WHERE monitor_id IS NOT NULL GROUP BY time, monitor_id
+"""
+
+
 def rank_roads_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every road numbered within its minute and area by falling count."""
     counts = flowops.road_flow(_flow(spark, tables_dir), ("time", "area_id", "road_id"))
@@ -727,6 +743,22 @@ SELECT road_id, window_end, sum_speed, sum_num, avg_speed, written_at FROM road_
 QUALIFY row_number() OVER (PARTITION BY road_id ORDER BY written_at DESC) = 1
 """
 
+def road_congestion_levels(spark: SparkSession, tables_dir: str, jammed: int = 20, slow: int = 40) -> DataFrame:
+    """Every stored road-state version with its congestion level.
+
+    Mean speeds below ``jammed`` are 'jammed', below ``slow`` 'slow', others
+    'free'; a version without a mean has no level.
+    """
+    speed = F.col("avg_speed")
+    level = F.when(speed < jammed, "jammed").when(speed < slow, "slow").when(speed >= slow, "free")
+    return _table(spark, tables_dir, "road_state_store").withColumn("level", level)
+
+
+ROAD_CONGESTION_LEVELS_SQL = """
+SELECT road_id, window_end, sum_speed, sum_num, avg_speed, written_at,
+       CASE WHEN avg_speed < 20 THEN 'jammed' WHEN avg_speed < 40 THEN 'slow' WHEN avg_speed >= 40 THEN 'free' END AS level
+FROM road_state_store
+"""
 
 
 # ---------------------------------------------------------------- statistics
