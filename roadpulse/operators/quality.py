@@ -15,10 +15,11 @@ from roadpulse.sources.feed import dedup_messages
 def feed_quality(feed: DataFrame) -> DataFrame:
     """Messages per topic and validation outcome (a rule name or ``ok``);
     redelivered copies count once."""
-    msgs = dedup_messages(feed)
-    f = msgs.select("topic", *passage_fields("value"), n_fields("value").alias("n_fields"))
+    ids = ["topic", "topic_partition", "msg_offset"]
+    f = feed.select(*ids, *passage_fields("value"), n_fields("value").alias("n_fields"))
     reason = F.coalesce(reject_reason("n_fields", "speed", "action_time"), F.lit("ok"))
-    return f.groupBy("topic", reason.alias("reason")).agg(F.count(F.lit(1)).alias("messages"))
+    # Only identity and outcome are shuffled, not the text.
+    return dedup_messages(f.select(*ids, reason.alias("reason"))).groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def duplicate_rows(flow: DataFrame) -> DataFrame:
@@ -44,22 +45,19 @@ def late_arrivals(flow: DataFrame) -> DataFrame:
 def flow_quality(flow: DataFrame) -> DataFrame:
     """Per minute partition, counts of each kind of bad value.
 
-    ``copies`` is rows minus distinct rows; distinct rows are counted with a
-    second aggregation on all columns, so the partition is never collected.
+    Equal rows are counted first, and the table is read once; ``copies`` is
+    rows minus distinct rows.
     """
-    per_row = flow.groupBy(*FLOW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    distinct_per_time = per_row.groupBy("time").agg(F.count(F.lit(1)).alias("_distinct"))
-    counts = flow.groupBy("time").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("speed").isNull(), 1)).alias("null_speed"),
-        F.count(F.when(~F.col("speed").between(0, 259), 1)).alias("bad_speed"),
-        F.count(F.when(event_time("action_time").isNull(), 1)).alias("bad_time"),
-        F.count(F.when(is_blank("car"), 1)).alias("blank_car"),
-        F.count(F.when(F.col("area_id").isNull(), 1)).alias("short_rows"),
-    )
-    return counts.join(distinct_per_time, "time").select(
-        "time", "rows", "null_speed", "bad_speed", "bad_time", "blank_car", "short_rows",
-        (F.col("rows") - F.col("_distinct")).alias("copies"),
+    rows = flow.groupBy(*FLOW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    number = lambda bad: F.sum(F.when(bad, F.col("n")).otherwise(0))
+    return rows.groupBy("time").agg(
+        F.sum("n").alias("rows"),
+        number(F.col("speed").isNull()).alias("null_speed"),
+        number(~F.col("speed").between(0, 259)).alias("bad_speed"),
+        number(event_time("action_time").isNull()).alias("bad_time"),
+        number(is_blank("car")).alias("blank_car"),
+        number(F.col("area_id").isNull()).alias("short_rows"),
+        F.sum(F.col("n") - 1).alias("copies"),
     )
 
 

@@ -36,7 +36,8 @@ from roadpulse.operators.records import decode_passages, validate_passages as _v
 from roadpulse.operators.road_state import latest_versions, road_state
 from roadpulse.plans import sql as q
 from roadpulse.schema import FLOW_COLUMNS
-from roadpulse.session import apply_job_conf
+from roadpulse.session import apply_job_conf, run_dir
+from roadpulse.sinks.keyed import write_snapshot
 from roadpulse.sources.feed import dedup_messages
 from roadpulse.sources.tables import read_table
 
@@ -144,8 +145,11 @@ QUALIFY row_number() OVER (PARTITION BY area_id ORDER BY count(*) DESC, road_id)
 
 
 def top_roads_every_minute(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
-    """Top roads of each area for every minute, with table row keys."""
-    return flowops.top_roads_every_minute(_flow(spark, tables_dir), k)
+    """Top roads of each area for every minute, written as a new snapshot of the keyed table."""
+    top = flowops.top_roads_every_minute(_flow(spark, tables_dir), k)
+    path = run_dir(spark, "top-roads")
+    write_snapshot(top, path)
+    return spark.read.schema(top.schema).parquet(path)
 
 
 TOP_ROADS_EVERY_MINUTE_SQL = """
@@ -478,8 +482,15 @@ FROM camera_feed
 
 
 def validate_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every feed row with the first validation rule it breaks (null if kept)."""
-    return _validate(_table(spark, tables_dir, "camera_feed"))
+    """Every feed row with the first validation rule it breaks (null if kept).
+
+    Kept rows and rejected ones are written, in one pass, to the folders
+    ``outcome=kept`` and ``outcome=quarantine`` of a new table."""
+    rows = _validate(_table(spark, tables_dir, "camera_feed"))
+    path = run_dir(spark, "validated")
+    outcome = F.when(F.col("reject_reason").isNull(), "kept").otherwise("quarantine")
+    rows.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 VALIDATE_PASSAGES_SQL = f"""

@@ -2,14 +2,17 @@
 
 Each job streams ``camera_feed`` from its Parquet file with a declared
 schema, drains what is available (``availableNow``; pass ``every`` to run on
-a processing-time trigger instead), and returns what its sink holds.  All
-state, checkpoints and outputs live in a new folder under the session's
-checkpoint root.  Redelivered copies of a message are dropped with
+a processing-time trigger instead), and returns what its sink holds.
+Checkpoint and outputs live in the folder ``state``: a job called again with
+the same one goes on where it stopped.  Without it, the job starts anew in a
+folder under the session's checkpoint root.  Redelivered copies of a message are dropped with
 watermark-bounded dedup on ``ingest_ts``.
 """
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,45 +55,47 @@ def messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup_messages_stream(feed_stream(spark, tables_dir))
 
 
-def _table_name(run: str, base: str) -> str:
-    return base + "_" + run.rsplit("-", 1)[-1]
+def _table_name(folder: str, base: str) -> str:
+    """One catalog name for each folder."""
+    return f"{base}_{zlib.crc32(folder.encode()):08x}"
 
 
 # ---------------------------------------------------------------- landing
 
 
-def land(spark: SparkSession, tables_dir: str, every: str | None = None) -> str:
+def land(spark: SparkSession, tables_dir: str, every: str | None = None, state: str | None = None) -> str:
     """Land the feed into a new staging root; returns the root."""
-    run = run_dir(spark, "landing")
+    run = state or run_dir(spark, "landing")
     drain(land_stream(feed_stream(spark, tables_dir), f"{run}/staging", f"{run}/checkpoint", "second", every))
     return f"{run}/staging"
 
 
-def land_camera_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def land_camera_feed(spark: SparkSession, tables_dir: str, every: str | None = None, state: str | None = None) -> DataFrame:
     """Every message's raw line under its arrival second, as landed."""
-    return read_staging(spark, land(spark, tables_dir)).select("time", "line")
+    return read_staging(spark, land(spark, tables_dir, every, state)).select("time", "line")
+
 
+def compact_staged_minute(spark: SparkSession, tables_dir: str, minute: str = DEFAULT_FEED_MINUTE, staging: str | None = None, table_root: str | None = None) -> DataFrame:
+    """Compact one staged minute into the fact table (at most six files),
+    register the partition, and return that partition's rows.
 
-def compact_staged_minute(spark: SparkSession, tables_dir: str, minute: str = DEFAULT_FEED_MINUTE) -> DataFrame:
-    """Land the feed, compact one minute into the fact table (at most six
-    files), register the partition, and return that partition's rows."""
-    staging = land(spark, tables_dir)
-    run = run_dir(spark, "flow-table")
-    table_root = f"{run}/car_flow"
+    ``staging`` and ``table_root`` are the folders of both; without them the
+    feed is landed first, and the table is a new one."""
+    staging = staging or land(spark, tables_dir)
+    table_root = table_root or run_dir(spark, "flow-table") + "/car_flow"
     compact_partition(spark, staging, table_root, minute)
-    table = _table_name(run, "car_flow")
+    table = _table_name(table_root, "car_flow")
     sync_partitions(spark, table, table_root, minute)
     return spark.table(table).where(F.col("time") == F.lit(minute)).select(*FLOW_COLUMNS)
 
 
-def compact_staging_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the feed, compact every staged minute into its own partition,
-    register them all, and return the table."""
-    staging = land(spark, tables_dir)
-    run = run_dir(spark, "flow-table")
-    table_root = f"{run}/car_flow"
+def compact_staging_backfill(spark: SparkSession, tables_dir: str, staging: str | None = None, table_root: str | None = None) -> DataFrame:
+    """Compact every staged minute into its own partition, register them all,
+    and return the table; folders as for one minute."""
+    staging = staging or land(spark, tables_dir)
+    table_root = table_root or run_dir(spark, "flow-table") + "/car_flow"
     compact_all(spark, staging, table_root)
-    table = _table_name(run, "car_flow")
+    table = _table_name(table_root, "car_flow")
     sync_partitions(spark, table, table_root)
     return spark.table(table).select(*FLOW_COLUMNS)
 
@@ -98,10 +103,10 @@ def compact_staging_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 _FLOW_TYPES = ["string"] * 5 + ["int"] + ["string"] * 3
 
 
-def stream_feed_to_flow_table(spark: SparkSession, tables_dir: str, every: str | None = None) -> DataFrame:
+def stream_feed_to_flow_table(spark: SparkSession, tables_dir: str, every: str | None = None, state: str | None = None) -> DataFrame:
     """Write the live feed straight into the minute-partitioned, typed fact
     table (Parquet) and register its partitions."""
-    run = run_dir(spark, "feed-to-flow")
+    run = state or run_dir(spark, "feed-to-flow")
     rows = decode_passages(messages_stream(spark, tables_dir), keep=("ingest_ts",)).select(
         *FLOW_COLUMNS[:-1], minute_key("ingest_ts").alias("time")
     )
@@ -117,9 +122,9 @@ def stream_feed_to_flow_table(spark: SparkSession, tables_dir: str, every: str |
     return spark.table(table).select(*[F.col(c).cast(t) for c, t in zip(FLOW_COLUMNS, _FLOW_TYPES)])
 
 
-def stream_dedup_messages(spark: SparkSession, tables_dir: str, every: str | None = None) -> DataFrame:
+def stream_dedup_messages(spark: SparkSession, tables_dir: str, every: str | None = None, state: str | None = None) -> DataFrame:
     """The live feed without redelivered copies, first arrival kept."""
-    run = run_dir(spark, "dedup")
+    run = state or run_dir(spark, "dedup")
     writer = (
         messages_stream(spark, tables_dir)
         .writeStream.format("parquet")
@@ -133,10 +138,10 @@ def stream_dedup_messages(spark: SparkSession, tables_dir: str, every: str | Non
 _VALIDATED = ["day", "monitor_id", "camera_id", "car", "action_time", "speed", "road_id", "area_id", "event_ts", "ingest_ts"]
 
 
-def stream_validated_passages(spark: SparkSession, tables_dir: str, every: str | None = None) -> DataFrame:
+def stream_validated_passages(spark: SparkSession, tables_dir: str, every: str | None = None, state: str | None = None) -> DataFrame:
     """Decode and validate the live feed: good passages to a typed table,
     rejected lines with their first broken rule to quarantine."""
-    run = run_dir(spark, "validated")
+    run = state or run_dir(spark, "validated")
 
     def route(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_passages(batch, keep=("ingest_ts",)).persist()
@@ -156,25 +161,25 @@ def stream_validated_passages(spark: SparkSession, tables_dir: str, every: str |
 # ---------------------------------------------------------------- road state
 
 
-def run_road_state(spark: SparkSession, tables_dir: str, every: str | None = None) -> str:
+def run_road_state(spark: SparkSession, tables_dir: str, every: str | None = None, state: str | None = None) -> str:
     """Run the road-state stream against the stored versions; returns its folder."""
-    run = run_dir(spark, "road-state")
+    run = state or run_dir(spark, "road-state")
     rs.init_store(read_table(spark, tables_dir, "road_state_store"), f"{run}/store")
     stream = messages_stream(spark, tables_dir)
     drain(run_micro_batches(stream, rs.road_state_batch(f"{run}/panes", f"{run}/store"), f"{run}/checkpoint", every))
     return run
 
 
-def road_state_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def road_state_stream(spark: SparkSession, tables_dir: str, every: str | None = None, state: str | None = None) -> DataFrame:
     """Per road and window end (30 s windows sliding by 1 s of arrival
     time): speed sum, passages and truncating mean, over the whole stream."""
-    run = run_road_state(spark, tables_dir)
+    run = run_road_state(spark, tables_dir, every, state)
     return rs.final_windows(spark, f"{run}/panes")
 
 
-def road_state_store_after_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def road_state_store_after_stream(spark: SparkSession, tables_dir: str, every: str | None = None, state: str | None = None) -> DataFrame:
     """The versioned road-state table after the stream wrote every window."""
-    run = run_road_state(spark, tables_dir)
+    run = run_road_state(spark, tables_dir, every, state)
     return rs.latest_store(spark, f"{run}/store")
 
 
@@ -190,7 +195,7 @@ def _append(stream: DataFrame, run: str, every: str | None) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{run}/rows")
 
 
-def stream_event_time_road_state(spark: SparkSession, tables_dir: str, lateness: str = "30 minutes", every: str | None = None) -> DataFrame:
+def stream_event_time_road_state(spark: SparkSession, tables_dir: str, lateness: str = "30 minutes", every: str | None = None, state: str | None = None) -> DataFrame:
     """Sliding 30 s / 1 s road state on event time.
 
     The stream stores each passage's road, speed and event time; windows are
@@ -199,13 +204,13 @@ def stream_event_time_road_state(spark: SparkSession, tables_dir: str, lateness:
     there too."""
     decoded = decode_passages(messages_stream(spark, tables_dir), keep=("ingest_ts",)).withColumn("event_ts", event_time("action_time"))
     rows = _in_time(decoded, lateness).select("road_id", "speed", "event_ts")
-    return road_state(_append(rows, run_dir(spark, "event-road-state"), every), "event_ts")
+    return road_state(_append(rows, state or run_dir(spark, "event-road-state"), every), "event_ts")
 
 
-def watchlist_alert_stream(spark: SparkSession, tables_dir: str, every: str | None = None) -> DataFrame:
+def watchlist_alert_stream(spark: SparkSession, tables_dir: str, every: str | None = None, state: str | None = None) -> DataFrame:
     """Alerts for every message whose plate is on the list, reloading the
     list for each batch; alerts are appended by batch."""
-    run = run_dir(spark, "alerts")
+    run = state or run_dir(spark, "alerts")
 
     def load():
         return read_table(spark, tables_dir, "control_cars")
@@ -215,10 +220,10 @@ def watchlist_alert_stream(spark: SparkSession, tables_dir: str, every: str | No
     return spark.read.parquet(f"{run}/alerts").drop("batch")
 
 
-def watchlist_alerts_as_edited(spark: SparkSession, tables_dir: str, every: str | None = None) -> DataFrame:
+def watchlist_alerts_as_edited(spark: SparkSession, tables_dir: str, every: str | None = None, state: str | None = None) -> DataFrame:
     """Alerts for messages whose plate is listed at their arrival time, the
     list following its timed edits."""
-    run = run_dir(spark, "alerts-edited")
+    run = state or run_dir(spark, "alerts-edited")
 
     def load():
         return read_table(spark, tables_dir, "watchlist_edits")
@@ -233,9 +238,9 @@ _HITS = T.StructType(
 )
 
 
-def stream_watchlist_hit_counts(spark: SparkSession, tables_dir: str, every: str | None = None) -> DataFrame:
+def stream_watchlist_hit_counts(spark: SparkSession, tables_dir: str, every: str | None = None, state: str | None = None) -> DataFrame:
     """Running hits and last sighting per listed plate."""
-    run = run_dir(spark, "hit-counts")
+    run = state or run_dir(spark, "hit-counts")
 
     def load():
         return read_table(spark, tables_dir, "control_cars")
@@ -262,21 +267,21 @@ def _minute_counts(batch: DataFrame) -> DataFrame:
     return flowops.road_flow(f, ("minute", "area_id", "road_id"))
 
 
-def stream_minute_road_flow(spark: SparkSession, tables_dir: str, every: str | None = None) -> DataFrame:
+def stream_minute_road_flow(spark: SparkSession, tables_dir: str, every: str | None = None, state: str | None = None) -> DataFrame:
     """Passages per arrival minute, area and road, over the whole stream."""
-    run = run_dir(spark, "minute-flow")
+    run = state or run_dir(spark, "minute-flow")
     drain(run_partials(messages_stream(spark, tables_dir), _minute_counts, f"{run}/partials", f"{run}/checkpoint", every))
     return merge_counts(read_partials(spark, f"{run}/partials", _MINUTE_COUNTS), ("minute", "area_id", "road_id"), ("flow_count",))
 
 
-def stream_area_top_roads(spark: SparkSession, tables_dir: str, k: int = 3, every: str | None = None) -> DataFrame:
+def stream_area_top_roads(spark: SparkSession, tables_dir: str, k: int = 3, every: str | None = None, state: str | None = None) -> DataFrame:
     """Each area's top roads for every arrival minute as the feed flows.
 
     Each batch writes its partial counts, then recomputes the top roads of
     the minutes it touched from all partials and replaces those minutes in
     the keyed top-roads table.
     """
-    run = run_dir(spark, "stream-top-roads")
+    run = state or run_dir(spark, "stream-top-roads")
     partial_root, table_root = f"{run}/partials", f"{run}/top_roads"
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -305,14 +310,14 @@ def _camera_partial(batch: DataFrame) -> DataFrame:
     )
 
 
-def stream_camera_last_seen(spark: SparkSession, tables_dir: str, every: str | None = None) -> DataFrame:
+def stream_camera_last_seen(spark: SparkSession, tables_dir: str, every: str | None = None, state: str | None = None) -> DataFrame:
     """Per camera: messages so far and when it was last heard from."""
-    run = run_dir(spark, "camera-last-seen")
+    run = state or run_dir(spark, "camera-last-seen")
     drain(run_partials(messages_stream(spark, tables_dir), _camera_partial, f"{run}/partials", f"{run}/checkpoint", every))
     return merge_counts(read_partials(spark, f"{run}/partials", _CAMERA), ("camera_id",), ("messages",), ("last_seen",))
 
 
-def stream_vehicle_sessions(spark: SparkSession, tables_dir: str, gap: str = "5 minutes", lateness: str = "30 minutes", every: str | None = None) -> DataFrame:
+def stream_vehicle_sessions(spark: SparkSession, tables_dir: str, gap: str = "5 minutes", lateness: str = "30 minutes", every: str | None = None, state: str | None = None) -> DataFrame:
     """Trips per plate: runs of passages with gaps under ``gap`` of event time.
 
     The stream stores each plate's event times, without those over
@@ -321,7 +326,7 @@ def stream_vehicle_sessions(spark: SparkSession, tables_dir: str, gap: str = "5
     part = lambda i: F.get(F.split("value", "\t", -1), i)
     fields = messages_stream(spark, tables_dir).select(part(3).alias("car"), event_time(part(4)).alias("event_ts"), "ingest_ts")
     rows = _in_time(fields, lateness).where(is_present("car")).select("car", "event_ts")
-    sessions = _append(rows, run_dir(spark, "sessions"), every).groupBy("car", F.session_window("event_ts", gap).alias("s"))
+    sessions = _append(rows, state or run_dir(spark, "sessions"), every).groupBy("car", F.session_window("event_ts", gap).alias("s"))
     return sessions.agg(F.count(F.lit(1)).alias("passages")).select("car", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "passages")
 
 

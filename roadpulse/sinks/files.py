@@ -110,5 +110,7 @@ def register_sink_table(spark: SparkSession, table: str, path: str, fmt: str = "
     The sink's commit log lists the files (and so the ``time`` partitions)
     of committed batches only; Spark reads through it, so new partitions are
     visible as soon as their batch commits and no partition is added by hand.
+    A table of an earlier run is refreshed, so it lists what was added since.
     """
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING {fmt} LOCATION '{path}'")
+    spark.catalog.refreshTable(table)

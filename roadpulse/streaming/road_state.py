@@ -1,11 +1,12 @@
 """Road state on a live feed, kept as versions.
 
 Each micro-batch turns its passages into one-second speed panes per road and
-stores them (``panes/batch=<id>``).  The windows whose end the batch can
-affect are recomputed from the stored panes around it and written as new
-versions; the versioned table keeps the latest ``n`` writes per road and is
-rewritten as a new snapshot per batch (``store/v=<id+1>``), so a replayed
-batch recomputes the same snapshot from the previous one.
+stores them by hour (``panes/batch=<id>/hour=<n>``).  The windows that the
+batch can affect are computed again from the panes around it, which are all
+in the last hours, and replace the versions of the same road and window end.
+The table keeps the latest ``n`` writes per road and is written as a new
+snapshot per batch (``store/v=<id+1>``), always from the one that the batch
+before it left, so a replayed batch gives the same snapshot.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 from roadpulse.operators.records import decode_passages
 from roadpulse.operators.road_state import speed_panes, windows_from_panes
 from roadpulse.schema import ROAD_STATE_SCHEMA
-from roadpulse.sinks.keyed import keep_versions
+from roadpulse.sinks.keyed import keep_versions, upsert_keyed
 
 PANE_SCHEMA = T.StructType(
     [
@@ -30,8 +31,16 @@ PANE_SCHEMA = T.StructType(
 STATE_COLUMNS = [f.name for f in ROAD_STATE_SCHEMA.fields]
 
 
-def read_panes(spark: SparkSession, pane_root: str) -> DataFrame:
-    return spark.read.schema(PANE_SCHEMA).parquet(pane_root).select(*[f.name for f in PANE_SCHEMA.fields])
+def write_panes(panes: DataFrame, path: str) -> None:
+    panes.withColumn("hour", F.expr("pane div 3600")).write.mode("overwrite").partitionBy("hour").parquet(path)
+
+
+def read_panes(spark: SparkSession, path: str, first: int | None = None, last: int | None = None) -> DataFrame:
+    """Stored panes, of all time or from second ``first`` to ``last``."""
+    panes = spark.read.schema(T.StructType([*PANE_SCHEMA.fields, T.StructField("hour", T.LongType())])).parquet(path)
+    if first is not None:
+        panes = panes.where(F.col("hour").between(first // 3600, last // 3600) & F.col("pane").between(first, last))
+    return panes.select(*PANE_SCHEMA.names)
 
 
 def latest_store(spark: SparkSession, store_root: str) -> DataFrame:
@@ -42,8 +51,8 @@ def latest_store(spark: SparkSession, store_root: str) -> DataFrame:
 
 
 def init_store(stored: DataFrame, store_root: str) -> None:
-    """Snapshot ``v=0``: the versions stored before the stream starts."""
-    stored.select(*STATE_COLUMNS).write.mode("overwrite").parquet(f"{store_root}/v=0")
+    """Snapshot ``v=0``: the versions stored before the stream first starts."""
+    stored.select(*STATE_COLUMNS).write.mode("ignore").parquet(f"{store_root}/v=0")
 
 
 def road_state_batch(pane_root: str, store_root: str, size_s: int = 30, keep: int = 60):
@@ -52,14 +61,14 @@ def road_state_batch(pane_root: str, store_root: str, size_s: int = 30, keep: in
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         decoded = decode_passages(batch, keep=("ingest_ts",))
-        speed_panes(decoded, "ingest_ts").write.mode("overwrite").parquet(f"{pane_root}/batch={batch_id}")
-        mine = spark.read.schema(PANE_SCHEMA).parquet(f"{pane_root}/batch={batch_id}")
+        write_panes(speed_panes(decoded, "ingest_ts"), f"{pane_root}/batch={batch_id}")
+        mine = read_panes(spark, f"{pane_root}/batch={batch_id}")
         lo, hi = mine.agg(F.min("pane"), F.max("pane")).first()
-        prev = latest_store(spark, store_root)
+        prev = spark.read.schema(ROAD_STATE_SCHEMA).parquet(f"{store_root}/v={batch_id}")
         if lo is None:
             versions = prev.limit(0)
         else:
-            around = read_panes(spark, pane_root).where(F.col("pane").between(lo - size_s + 1, hi + size_s - 1))
+            around = read_panes(spark, pane_root, lo - size_s + 1, hi + size_s - 1)
             ends = mine.select("road_id", F.explode(F.sequence(F.col("pane") + 1, F.col("pane") + size_s)).alias("end_s")).distinct()
             ends = ends.select("road_id", F.timestamp_seconds("end_s").alias("window_end"))
             versions = (
@@ -68,7 +77,7 @@ def road_state_batch(pane_root: str, store_root: str, size_s: int = 30, keep: in
                 .withColumn("written_at", F.current_timestamp())
                 .select(*STATE_COLUMNS)
             )
-        store = keep_versions(prev.unionByName(versions), ("road_id",), ("written_at", "window_end"), keep)
+        store = keep_versions(upsert_keyed(prev, versions, ("road_id", "window_end")), ("road_id",), ("written_at", "window_end"), keep)
         store.write.mode("overwrite").parquet(f"{store_root}/v={batch_id + 1}")
 
     return run
