@@ -5,8 +5,8 @@ schema, drains what is available (``availableNow``; pass ``every`` to run on
 a processing-time trigger instead), and returns what its sink holds.
 Checkpoint and outputs live in the folder ``state``: a job called again with
 the same one goes on where it stopped.  Without it, the job starts anew in a
-folder under the session's checkpoint root.  Redelivered copies of a message are dropped with
-watermark-bounded dedup on ``ingest_ts``.
+folder under the session's checkpoint root.  Redelivered copies of a message
+are dropped with watermark-bounded dedup on ``ingest_ts``.
 """
 
 from __future__ import annotations
