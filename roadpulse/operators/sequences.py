@@ -6,9 +6,9 @@ neither null nor empty, ordered by event time, then camera, area, road and
 speed (nulls first).  Repeated rows stay as separate, adjacent entries.
 
 Adjacent pairs are found without sorting a whole vehicle in one task: rows
-are windowed per (plate, time bucket), and the first row of each bucket is
-paired with the last row of the plate's previous non-empty bucket through a
-small per-bucket table.  A plate that holds a large share of all rows (an
+are windowed per (plate, time bucket), and a second window over only the first
+and last row of each bucket pairs neighbouring buckets.  Both use one shuffle
+of the rows.  A plate that holds a large share of all rows (an
 unread-plate marker, say) is therefore spread over many tasks.
 """
 
@@ -39,20 +39,15 @@ def adjacent_pairs(seq: DataFrame, payload=("event_ts", "camera_id", "area_id",
     cols = list(dict.fromkeys(list(ORDER) + list(payload)))
     entry = F.struct(*[F.col(c) for c in cols])
     df = seq.select(key, *cols).withColumn("_b", F.floor(F.unix_seconds("event_ts") / bucket_s))
+    df = df.repartition(key, "_b")  # with the same columns for both uses below, so that Spark shuffles once
     within = Window.partitionBy(key, "_b").orderBy(*[F.col(c).asc_nulls_first() for c in ORDER])
-    df = df.withColumn("_prev", F.lag(entry).over(within)).withColumn("_cur", entry)
-
-    # Last entry of every (plate, bucket), then the previous bucket's last.
-    # Struct order follows ORDER field by field, nulls first.
-    last = df.groupBy(key, "_b").agg(F.max("_cur").alias("_last"))
-    by_bucket = Window.partitionBy(key).orderBy("_b")
-    carry = last.withColumn("_carry", F.lag("_last").over(by_bucket)).select(key, "_b", "_carry")
-
-    firsts = df.where(F.col("_prev").isNull()).join(carry, [key, "_b"], "inner").where(F.col("_carry").isNotNull())
-    inner = df.where(F.col("_prev").isNotNull())
-    pairs = inner.select(key, "_prev", "_cur").unionByName(
-        firsts.select(key, F.col("_carry").alias("_prev"), "_cur")
-    )
+    df = df.select(key, "_b", F.lag(entry).over(within).alias("_prev"), entry.alias("_cur"), F.lead(entry).over(within).isNull().alias("_last"))
+
+    # A bucket's first entry follows the last one of the plate's bucket before.
+    across = Window.partitionBy(key).orderBy("_b", F.col("_prev").isNotNull())
+    edges = df.where(F.col("_prev").isNull() | F.col("_last")).withColumn("_carry", F.lag("_cur").over(across))
+    firsts = edges.where(F.col("_prev").isNull() & F.col("_carry").isNotNull()).select(key, F.col("_carry").alias("_prev"), "_cur")
+    pairs = df.where(F.col("_prev").isNotNull()).select(key, "_prev", "_cur").unionByName(firsts)
     return pairs.select(
         key,
         *[F.col(f"_prev.{c}").alias(f"prev_{c}") for c in payload],
