@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.session import run_dir
@@ -22,6 +22,10 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small(stored: DataFrame) -> DataFrame:
-    """A stored table, marked for broadcast if it is small enough."""
-    return F.broadcast(stored) if stored.count() <= MOST_BROADCAST_ROWS else stored
+def small(stored: DataFrame, items: Column | None = None) -> DataFrame:
+    """A stored table, marked for broadcast if it is small enough.
+
+    ``items``: how many rows' worth a row holds, for tables with lists.
+    """
+    rows = stored.count() if items is None else stored.agg(F.sum(items)).first()[0] or 0
+    return F.broadcast(stored) if rows <= MOST_BROADCAST_ROWS else stored
