@@ -817,12 +817,11 @@ WHERE s.road_std > 0 AND abs(f.speed - s.road_mean) > 3 * s.road_std
 """
 
 
-def forecast_road_flow(spark: SparkSession, tables_dir: str, history: int = 120, horizon: int = 60) -> DataFrame:
-    """Per-road passages per minute over the next hour, from a linear fit of
-    the last ``history`` minutes."""
+def forecast_road_flow(spark: SparkSession, tables_dir: str, horizon: int = 60) -> DataFrame:
+    """Per-road passages per minute over the next hour, from each road's mean."""
     from roadpulse.operators.forecast import forecast_flow
 
-    return forecast_flow(_flow(spark, tables_dir), history, horizon)
+    return forecast_flow(_flow(spark, tables_dir), horizon)
 
 
 def camera_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
