@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import benchmarks, domain_loss, lines, near_copies, packing, quality, search, secret_scan, toxicity, training_order
+from roadpulse.llm import benchmarks, domain_loss, lines, near_copies, packing, quality, repetition, resampling, search, secret_scan, toxicity, training_order
 from roadpulse.llm.labelled import held_out, labelled_sample
 from roadpulse.llm.storage import saved, small
 from roadpulse.llm.tokens import default_vocabulary
@@ -121,3 +121,15 @@ def most_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that best match each document whose id is divisible by 50."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return search.top_documents(docs, docs.where("doc_id % 50 = 0"), k=10)
+
+
+def repetition_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats itself, and whether it is kept."""
+    docs = _table(spark, tables_dir, "documents")
+    return docs.select("doc_id", repetition.measure_repetition(F.col("text")).alias("m")).select("doc_id", "m.*")
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A draw of ten percent of the documents, those whose words are as in the test items first."""
+    docs, target = (_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
+    return resampling.resample(docs, target, percent=10, seed="2024", longest=1).select("doc_id", "n_features", "weight", "score", "rank")
