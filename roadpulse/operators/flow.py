@@ -89,3 +89,25 @@ def peak_minute(flow: DataFrame) -> DataFrame:
         (-F.col("b.neg")).alias("peak_count"),
         "total",
     )
+
+
+def flow_against_day_before(today: DataFrame, earlier: DataFrame, minutes: int = 5) -> DataFrame:
+    """Each road's passages by time range, beside those of the same range a day before.
+
+    Both inputs have (road_id, at); rows with a null in either are left out.
+    Both days are counted as one set of rows, the earlier one moved by a day, so
+    a road seen on only one of them has a zero for the other.  Ranges without
+    any passage today are left out.
+    """
+    size = minutes * 60
+
+    def counted(rows: DataFrame, later_s: int, name: str, other: str) -> DataFrame:
+        start = (F.floor(F.unix_seconds("at") / size) * size + later_s).alias("start")
+        return rows.dropna(subset=["road_id", "at"]).groupBy(start, "road_id").agg(F.count(F.lit(1)).alias(name)).withColumn(other, F.lit(0).cast("long"))
+
+    now = counted(today, 0, "today", "yesterday")
+    both = now.unionByName(counted(earlier, 86_400, "yesterday", "today"))
+    flow = both.groupBy("start", "road_id").agg(F.sum("today").alias("today"), F.sum("yesterday").alias("yesterday"))
+    busy = Window.partitionBy("start")
+    flow = flow.withColumn("all_today", F.sum("today").over(busy)).where("all_today > 0")
+    return flow.select(F.timestamp_seconds("start").alias("range_start"), "road_id", "today", "yesterday", (F.col("today") - F.col("yesterday")).alias("change"))

@@ -9,7 +9,7 @@ shuffle join otherwise, with skewed plates split by the skew-join handling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -124,3 +124,37 @@ def watchlist_reconcile(watchlist: DataFrame, edits: DataFrame) -> DataFrame:
         F.coalesce("in_table", F.lit(False)).alias("in_table"),
         F.coalesce("in_history", F.lit(False)).alias("in_history"),
     ).where(F.col("in_table") != F.col("in_history"))
+
+
+# Full-width characters and the ASCII ones that they stand for.
+_FULL_WIDTH = "".join(chr(0xFF01 + i) for i in range(94))
+_ASCII = "".join(chr(0x21 + i) for i in range(94))
+_SMALL, _CAPITAL = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def folded_plate(c) -> Column:
+    """A plate without differences of typing: full width, edge spaces and small letters."""
+    return F.translate(F.btrim(F.translate(c, _FULL_WIDTH, _ASCII), F.lit(" 　")), _SMALL, _CAPITAL)
+
+
+def _but_one(plate: str) -> Column:
+    """A row for each place of a plate: the place and the text without that character."""
+    rest = lambda i: F.concat(F.substring(plate, F.lit(1), i - 1), F.substring(plate, i + 1, F.length(plate)))
+    return F.explode(F.transform(F.sequence(F.lit(1), F.length(plate)), lambda i: F.struct(i.alias("place"), rest(i).alias("rest"))))
+
+
+def near_misses(flow: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Passing plates that are not listed but look like a listed one: (car, listed_car, differences, passages).
+
+    Folded plates of equal length that differ in at most one character agree
+    once that character is left out, so plates meet only under such keys and
+    every pair that meets is a result.  Each distinct plate is looked at once.
+    """
+    listed = watchlist.select(folded_plate("car").alias("listed_car")).where("listed_car != ''").distinct()
+    cars = flow.where(F.col("car").isNotNull()).groupBy("car").agg(F.count(F.lit(1)).alias("passages"))
+    cars = cars.join(listed_plates(watchlist), "car", "left_anti").withColumn("folded", folded_plate("car")).where("folded != ''")
+    met = cars.select("*", _but_one("folded").alias("key")).join(listed.select("*", _but_one("listed_car").alias("key")), "key")
+    same = F.col("folded") == F.col("listed_car")
+    # Equal plates meet at every place; the first one counts.
+    once = met.where(~same | (F.col("key.place") == 1))
+    return once.select("car", "listed_car", F.when(same, 0).otherwise(1).alias("differences"), "passages")

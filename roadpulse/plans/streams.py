@@ -6,7 +6,7 @@ a processing-time trigger instead), and returns what its sink holds.
 Checkpoint and outputs live in the folder ``state``: a job called again with
 the same one goes on where it stopped.  Without it, the job starts anew in a
 folder under the session's checkpoint root.  Redelivered copies of a message
-are dropped with watermark-bounded dedup on ``ingest_ts``.
+are dropped by the ranges of offsets already read, so no message is too late.
 """
 
 from __future__ import annotations
@@ -23,14 +23,15 @@ from roadpulse.operators import flow as flowops
 from roadpulse.operators.records import decode_passages, filter_valid, passage_fields, row_key
 from roadpulse.operators.road_state import road_state
 from roadpulse.plans import sql as q
-from roadpulse.schema import FLOW_COLUMNS, ROAD_STATE_SCHEMA
+from roadpulse.schema import FEED_SCHEMA, FLOW_COLUMNS, ROAD_STATE_SCHEMA
 from roadpulse.session import apply_job_conf, run_dir
 from roadpulse.sinks.files import compact_all, compact_partition, register_sink_table, sync_partitions
 from roadpulse.sinks.keyed import write_keyed
-from roadpulse.sources.feed import dedup_messages_stream, read_feed_stream
+from roadpulse.sources.feed import dedup_messages_stream, each_message_once, read_feed_stream, topic_messages
 from roadpulse.sources.staging import read_staging
 from roadpulse.sources.tables import read_table, table_path
 from roadpulse.streaming import road_state as rs
+from roadpulse.streaming.jams import current_jams, jam_reports
 from roadpulse.streaming.landing import land_stream
 from roadpulse.streaming.partials import merge_counts, read_partials, run_partials
 from roadpulse.streaming.runner import drain, run_micro_batches, with_trigger
@@ -51,8 +52,21 @@ def feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feed with redelivered copies dropped."""
-    return dedup_messages_stream(feed_stream(spark, tables_dir))
+    """The feed with each message once, in whatever order it is read."""
+    return each_message_once(feed_stream(spark, tables_dir))
+
+
+def stored_messages(spark: SparkSession, tables_dir: str, folder: str, every: str | None = None) -> DataFrame:
+    """A stream of the messages that a query of its own reads once each and stores in ``folder``.
+
+    For jobs that keep state themselves: a query can hold one such state only."""
+    path = f"{folder}/messages"
+    spark.createDataFrame([], FEED_SCHEMA).write.mode("ignore").parquet(path)  # so that it can be read at once
+    writer = messages_stream(spark, tables_dir).writeStream.format("parquet").option("path", path)
+    query = with_trigger(writer.option("checkpointLocation", f"{folder}/reading"), every).start()
+    if every is None:
+        drain(query)
+    return read_feed_stream(spark, path)
 
 
 def _table_name(folder: str, base: str) -> str:
@@ -75,15 +89,16 @@ def land_camera_feed(spark: SparkSession, tables_dir: str, every: str | None = N
     return read_staging(spark, land(spark, tables_dir, every, state)).select("time", "line")
 
 
-def compact_staged_minute(spark: SparkSession, tables_dir: str, minute: str = DEFAULT_FEED_MINUTE, staging: str | None = None, table_root: str | None = None) -> DataFrame:
+def compact_staged_minute(spark: SparkSession, tables_dir: str, minute: str | None = DEFAULT_FEED_MINUTE, staging: str | None = None, table_root: str | None = None) -> DataFrame:
     """Compact one staged minute into the fact table (at most six files),
-    register the partition, and return that partition's rows.
+    register the partition, and return that partition's rows.  Without a
+    ``minute`` it is the one before now.
 
     ``staging`` and ``table_root`` are the folders of both; without them the
     feed is landed first, and the table is a new one."""
     staging = staging or land(spark, tables_dir)
     table_root = table_root or run_dir(spark, "flow-table") + "/car_flow"
-    compact_partition(spark, staging, table_root, minute)
+    minute = compact_partition(spark, staging, table_root, minute)
     table = _table_name(table_root, "car_flow")
     sync_partitions(spark, table, table_root, minute)
     return spark.table(table).where(F.col("time") == F.lit(minute)).select(*FLOW_COLUMNS)
@@ -100,9 +115,6 @@ def compact_staging_backfill(spark: SparkSession, tables_dir: str, staging: str
     return spark.table(table).select(*FLOW_COLUMNS)
 
 
-_FLOW_TYPES = ["string"] * 5 + ["int"] + ["string"] * 3
-
-
 def stream_feed_to_flow_table(spark: SparkSession, tables_dir: str, every: str | None = None, state: str | None = None) -> DataFrame:
     """Write the live feed straight into the minute-partitioned, typed fact
     table (Parquet) and register its partitions."""
@@ -119,14 +131,27 @@ def stream_feed_to_flow_table(spark: SparkSession, tables_dir: str, every: str |
     drain(with_trigger(writer, every).start())
     table = _table_name(run, "car_flow")
     register_sink_table(spark, table, f"{run}/car_flow")
-    return spark.table(table).select(*[F.col(c).cast(t) for c, t in zip(FLOW_COLUMNS, _FLOW_TYPES)])
+    # The sink's log gives minutes as numbers, whatever the table declares.
+    return spark.table(table).select(*FLOW_COLUMNS[:-1], F.col("time").cast("string"))
+
+
+def store_topics(records: DataFrame, topics: str = "road-passages,road-passages-retry", every: str | None = None, state: str | None = None) -> DataFrame:
+    """Store the messages of comma-separated topics, each once, as one table.
+
+    ``records``: a stream of a topic source's rows (``sources.read_topic``
+    gives such a feed directly)."""
+    messages = topic_messages(records, topics).select("topic", "topic_partition", "msg_offset", "value", "ingest_ts")
+    return _append(messages, state or run_dir(records.sparkSession, "topics"), every)
 
 
 def stream_dedup_messages(spark: SparkSession, tables_dir: str, every: str | None = None, state: str | None = None) -> DataFrame:
-    """The live feed without redelivered copies, first arrival kept."""
+    """The live feed without redelivered copies, first arrival kept.
+
+    Its state is bounded by a watermark: it forgets messages after ten minutes
+    of feed time, and drops those that are read later than that."""
     run = state or run_dir(spark, "dedup")
     writer = (
-        messages_stream(spark, tables_dir)
+        dedup_messages_stream(feed_stream(spark, tables_dir))
         .writeStream.format("parquet")
         .option("path", f"{run}/messages")
         .option("checkpointLocation", f"{run}/checkpoint")
@@ -183,6 +208,17 @@ def road_state_store_after_stream(spark: SparkSession, tables_dir: str, every: s
     return rs.latest_store(spark, f"{run}/store")
 
 
+def stream_road_jams(spark: SparkSession, tables_dir: str, below: int = 20, every: str | None = None, state: str | None = None) -> DataFrame:
+    """Every road's jams: runs of seconds whose 30 s mean speed is under ``below``.
+
+    Each batch reports the jams that began or changed in it; the result has
+    their latest form, those still open included."""
+    run = state or run_dir(spark, "road-jams")
+    reports = jam_reports(stored_messages(spark, tables_dir, run, every), below)
+    drain(run_micro_batches(reports, batch_files(f"{run}/reports"), f"{run}/checkpoint", every))
+    return current_jams(spark, f"{run}/reports")
+
+
 def _in_time(fields: DataFrame, lateness: str) -> DataFrame:
     """Rows with an event time at most ``lateness`` before their own arrival."""
     return fields.where(F.col("event_ts") >= F.col("ingest_ts") - F.expr(f"INTERVAL {lateness}"))
@@ -368,6 +404,14 @@ FROM p, range(1, 31) r(i) WHERE road_id IS NOT NULL AND speed IS NOT NULL
 GROUP BY road_id, sec + i
 """
 
+STREAM_ROAD_JAMS_SQL = f"""
+WITH s AS ({ROAD_STATE_STREAM_SQL}),
+j AS (SELECT road_id, window_end, avg_speed, epoch_us(window_end) // 1000000
+             - row_number() OVER (PARTITION BY road_id ORDER BY window_end) AS run FROM s WHERE avg_speed < 20)
+SELECT road_id, min(window_end) AS jam_start, max(window_end) AS jam_end, min(avg_speed) AS lowest_avg
+FROM j GROUP BY road_id, run
+"""
+
 WATCHLIST_ALERT_STREAM_SQL = f"""
 WITH {_MSGS}
 SELECT {q.fields('value', date_name='date', typed_speed=False)} FROM m

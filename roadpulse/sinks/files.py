@@ -13,10 +13,10 @@ from roadpulse.sources.staging import read_staged_minute, read_staging
 from roadpulse.sources.tables import flow_table_to_text
 
 
-def previous_minute_key(now: dt.datetime | None = None) -> str:
-    """The minute before ``now`` (UTC) as ``yyyyMMddHHmm``."""
+def previous_minute_key(now: dt.datetime | None = None, minutes: int = 1) -> str:
+    """The minute before ``now`` (UTC), or so many before it, as ``yyyyMMddHHmm``."""
     now = now or dt.datetime.now(dt.timezone.utc)
-    return (now - dt.timedelta(minutes=1)).strftime("%Y%m%d%H%M")
+    return (now - dt.timedelta(minutes=minutes)).strftime("%Y%m%d%H%M")
 
 
 def staged_rows(lines: DataFrame, minute_col) -> DataFrame:
@@ -111,6 +111,7 @@ def register_sink_table(spark: SparkSession, table: str, path: str, fmt: str = "
     of committed batches only; Spark reads through it, so new partitions are
     visible as soon as their batch commits and no partition is added by hand.
     A table of an earlier run is refreshed, so it lists what was added since.
+    The columns are declared, so an empty sink is a table without rows.
     """
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING {fmt} LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl_columns()}, `time` string) USING {fmt} LOCATION '{path}'")
     spark.catalog.refreshTable(table)

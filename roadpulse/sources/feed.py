@@ -6,12 +6,20 @@ msg_key, value, ingest_ts``, where ``ingest_ts`` is the broker arrival time.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadpulse.schema import FEED_SCHEMA
 from roadpulse.sources.tables import stream_path
 
+# Neighbouring offsets of a topic partition that one task looks after.
+OFFSETS_TOGETHER = 100_000
+
 
 def kafka_options(servers: str, topics: str, starting_offsets: str = "latest", **extra: str) -> dict[str, str]:
     """Options for the Kafka source: comma-separated servers and topics."""
@@ -69,6 +77,57 @@ def dedup_messages(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["topic", "topic_partition", "msg_offset"])
 
 
+def topic_messages(records: DataFrame, topics: str) -> DataFrame:
+    """The feed of comma-separated topics, each message once.
+
+    ``records`` is a stream shaped like the Kafka source's rows.  Names compare
+    exactly and may repeat; every line is kept as it is.
+    """
+    names = sorted({*topics.split(",")})
+    return each_message_once(kafka_to_feed(records.where(F.col("topic").isin(names))))
+
+
+def covered(offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which offsets lie in one of the sorted, half-open ranges."""
+    at = np.searchsorted(starts, offsets, side="right") - 1
+    return (at >= 0) & (offsets < np.append(ends, 0)[at])
+
+
+def with_offsets(offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges that also hold ``offsets``; those that touch are joined."""
+    first, after = np.concatenate([starts, offsets]), np.concatenate([ends, offsets + 1])
+    order = np.argsort(first, kind="stable")
+    first, after = first[order], np.maximum.accumulate(after[order])
+    apart = first[1:] > after[:-1]
+    return first[np.append(True, apart)], after[np.append(apart, True)]
+
+
+def each_message_once(feed: DataFrame) -> DataFrame:
+    """Streaming form of :func:`dedup_messages` without a time limit.
+
+    State holds the ranges of offsets that were read, so a copy is dropped and
+    a message is kept however late it is read, in any order of partitions and
+    across restarts.  A partition read without gaps needs one range for every
+    ``OFFSETS_TOGETHER`` of its offsets.
+    """
+
+    def unread(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        starts, ends = (np.array(x, dtype=np.int64) for x in (state.get if state.exists else ([], [])))
+        for rows in batches:
+            rows = rows.drop_duplicates("msg_offset")
+            offsets = rows["msg_offset"].to_numpy()
+            new = ~covered(offsets, starts, ends)
+            if new.any():
+                starts, ends = with_offsets(offsets[new], starts, ends)
+                yield rows[FEED_SCHEMA.names][new]
+        state.update((starts.tolist(), ends.tolist()))
+
+    keyed = feed.withColumn("_part", F.expr(f"msg_offset div {OFFSETS_TOGETHER}"))
+    return keyed.groupBy("topic", "topic_partition", "_part").applyInPandasWithState(
+        unread, FEED_SCHEMA, "starts array<bigint>, ends array<bigint>", "append", GroupStateTimeout.NoTimeout
+    )
+
+
 def dedup_messages_stream(feed: DataFrame, horizon: str = "10 minutes") -> DataFrame:
     """Streaming form of :func:`dedup_messages`.
 

@@ -13,31 +13,34 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions.times import minute_key, second_key
 from roadpulse.operators.records import filter_valid, decode_passages
-from roadpulse.sources.feed import dedup_messages_stream
+from roadpulse.sources.feed import each_message_once
 from roadpulse.streaming.runner import with_trigger
 
 GRAINS = {"second": second_key, "minute": minute_key}
 
 
-def staged_lines(feed: DataFrame, grain: str = "second", dedup: bool = True) -> DataFrame:
+def staged_lines(feed: DataFrame, grain: str = "second", tasks: int = 1) -> DataFrame:
     """(time, line) per message: the arrival time label and the raw line.
 
     Nothing is decoded, trimmed or filtered: the validity filter is the
-    pass-through one (no rules), so every line lands.
+    pass-through one (no rules), so every line lands.  The lines of one label
+    come together in ``tasks`` tasks.
     """
-    msgs = dedup_messages_stream(feed) if dedup else feed
-    decoded = decode_passages(msgs, keep=("ingest_ts",))
+    decoded = decode_passages(each_message_once(feed), keep=("ingest_ts",))
     kept, _ = filter_valid(decoded, rules=())
-    return kept.select(GRAINS[grain]("ingest_ts").alias("time"), F.col("raw").alias("line"))
+    lines = kept.select(GRAINS[grain]("ingest_ts").alias("time"), F.col("raw").alias("line"))
+    return lines.repartition("time", F.pmod(F.xxhash64("line"), F.lit(tasks)))
 
 
-def land_stream(feed: DataFrame, root: str, checkpoint: str, grain: str = "second", every: str | None = None) -> StreamingQuery:
-    """Write raw lines under ``time=<arrival label>`` folders as text."""
-    # One file per arrival folder and batch: without the shuffle every task
-    # would write a file into every folder its rows touch.
+def land_stream(feed: DataFrame, root: str, checkpoint: str, grain: str = "second", every: str | None = None, tasks: int = 1) -> StreamingQuery:
+    """Write raw lines under ``time=<arrival label>`` folders as text.
+
+    ``tasks`` share each folder's lines: every folder gets up to so many files
+    per batch, and a busy second as many writers.  A feed with more lines in a
+    second than one task can write needs more than one.
+    """
     writer = (
-        staged_lines(feed, grain)
-        .repartition("time")
+        staged_lines(feed, grain, tasks)
         .writeStream.format("text")
         .option("lineSep", "\n")
         .partitionBy("time")
@@ -48,7 +51,7 @@ def land_stream(feed: DataFrame, root: str, checkpoint: str, grain: str = "secon
     return with_trigger(writer, every).start()
 
 
-def resume_landing(feed: DataFrame, root: str, checkpoint: str, grain: str = "second", every: str | None = None) -> StreamingQuery:
+def resume_landing(feed: DataFrame, root: str, checkpoint: str, grain: str = "second", every: str | None = None, tasks: int = 1) -> StreamingQuery:
     """Restart landing from its checkpoint; identical to :func:`land_stream`,
     which is what makes a restart lossless and duplicate-free."""
-    return land_stream(feed, root, checkpoint, grain, every)
+    return land_stream(feed, root, checkpoint, grain, every, tasks)

@@ -4,7 +4,7 @@ on the small scale and on the tables with nulls, repeats and odd keys."""
 import pytest
 
 from compare import diff, duck, duck_rows, spark_rows
-from roadpulse.plans import batch, streams, tables
+from roadpulse.plans import batch, reports, streams, tables
 
 RENAMED = {"decode_passages": "decode_passages_job"}
 
@@ -19,7 +19,7 @@ def _pairs(module, names=None):
     return out
 
 
-BATCH = _pairs(batch) + _pairs(tables)
+BATCH = _pairs(batch) + _pairs(reports) + _pairs(tables)
 STREAMS = _pairs(streams)
 
 

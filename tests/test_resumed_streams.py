@@ -1,11 +1,15 @@
 """A stream job that stops and is called again with the same state folder ends
-with the rows of one run over the whole feed."""
+with the rows of one run over the whole feed, also if one partition of the feed
+is read to its end before the others."""
 
 import os
 
+import numpy as np
 import pytest
 
 from roadpulse.plans import streams
+from roadpulse.sinks.files import previous_minute_key
+from roadpulse.sources.feed import covered, with_offsets
 
 JOBS = [
     streams.road_state_store_after_stream,
@@ -13,12 +17,15 @@ JOBS = [
     streams.stream_area_top_roads,
     streams.stream_camera_last_seen,
     streams.stream_dedup_messages,
+    streams.stream_event_time_road_state,
     streams.stream_feed_to_flow_table,
     streams.stream_minute_road_flow,
+    streams.stream_road_jams,
     streams.stream_validated_passages,
     streams.stream_vehicle_sessions,
     streams.stream_watchlist_hit_counts,
     streams.watchlist_alert_stream,
+    streams.land_camera_feed,
 ]
 
 
@@ -27,28 +34,43 @@ def _rows(df):
     return sorted(map(str, df.drop("written_at").collect()))
 
 
-@pytest.fixture(scope="module")
-def feed_parts(spark, data_root):
-    """The feed in three parts by arrival, cut within a second window."""
-    feed = spark.read.parquet(f"{data_root}/sf0.001/camera_feed.parquet")
-    low, high = feed.selectExpr("percentile_approx(unix_micros(ingest_ts), array(0.5, 0.501))").first()[0]
-    at = "unix_micros(ingest_ts)"
-    return [feed.where(f"{at} <= {low}"), feed.where(f"{at} > {low} AND {at} <= {high}"), feed.where(f"{at} > {high}")]
+def feed_parts(feed, job):
+    """One topic partition of the feed, then the others in two parts by arrival, cut within a second window."""
+    first = "topic_partition = 1"
+    # One forgets messages after ten minutes of feed time, the other keeps what it wrote last.
+    if job in (streams.stream_dedup_messages, streams.road_state_store_after_stream):
+        first = "unix_micros(ingest_ts) <= 0"
+    rest = feed.where(f"NOT {first}")
+    middle = rest.selectExpr("percentile_approx(unix_micros(ingest_ts), 0.5)").first()[0]
+    return [feed.where(first), *(rest.where(f"unix_micros(ingest_ts) {sign} {middle}") for sign in ("<=", ">"))]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_goes_on_where_it_stopped(spark, data_root, feed_parts, tmp_path, job):
+def test_job_goes_on_where_it_stopped(spark, data_root, tmp_path, job):
     whole, growing, state = f"{data_root}/sf0.001", tmp_path / "tables", str(tmp_path / "state")
     growing.mkdir()
     for name in os.listdir(whole):
         if name != "camera_feed.parquet":
             os.symlink(f"{whole}/{name}", growing / name)
-    for part in feed_parts:
+    for part in feed_parts(spark.read.parquet(f"{whole}/camera_feed.parquet"), job):
         part.coalesce(1).write.mode("append").parquet(str(growing / "camera_feed.parquet"))
         got = job(spark, str(growing), state=state)
     assert _rows(got) == _rows(job(spark, whole))
 
 
+def test_an_empty_feed_gives_an_empty_table(spark, data_root, tmp_path):
+    spark.read.parquet(f"{data_root}/sf0.001/camera_feed.parquet").limit(0).write.parquet(str(tmp_path / "camera_feed.parquet"))
+    for job in (streams.stream_feed_to_flow_table, streams.stream_road_jams):
+        assert job(spark, str(tmp_path)).isEmpty()
+
+
+def test_offset_ranges_join_and_cover():
+    ranges = (np.array([2, 9]), np.array([4, 10]))
+    starts, ends = with_offsets(np.array([5, 4, 12]), *ranges)
+    assert (starts.tolist(), ends.tolist()) == ([2, 9, 12], [6, 10, 13])
+    assert covered(np.array([1, 2, 5, 6, 9, 10, 12, 99]), starts, ends).tolist() == [False, True, True, False, True, False, True, False]
+
+
 def test_compaction_replaces_one_minute_of_an_existing_table(spark, data_root, tmp_path):
     folder, table = f"{data_root}/sf0.001", str(tmp_path / "car_flow")
     staging = streams.land(spark, folder)
@@ -57,6 +79,9 @@ def test_compaction_replaces_one_minute_of_an_existing_table(spark, data_root, t
     minute = streams.DEFAULT_FEED_MINUTE
     assert streams.compact_staged_minute(spark, folder, minute, staging, table).count()
     assert streams.compact_staged_minute(spark, folder, "209901010000", staging, table).count() == 0
+    late = spark.createDataFrame([("a line of now", f"{m}{s}") for m in (previous_minute_key(), previous_minute_key(None, 0)) for s in ("01", "59")], "line string, time string")
+    late.write.partitionBy("time").text(str(tmp_path / "now"))
+    assert streams.compact_staged_minute(spark, folder, None, str(tmp_path / "now"), str(tmp_path / "new")).count() == 2
     files = [f for f in os.listdir(f"{table}/time={minute}") if f.endswith(".parquet")]
     assert 1 <= len(files) <= 6
     assert _rows(spark.read.schema(full.schema).parquet(table)) == everything
