@@ -31,6 +31,18 @@ def array_minimum(c) -> Column:
     return F.array_min(_numbers(c))
 
 
+def total(c) -> Column:
+    """Sum of whole numbers; 0 for an empty array."""
+    return F.aggregate(as_col(c), F.lit(0).cast("long"), lambda s, x: s + x)
+
+
+def weighted_mean(c, value: str, weight: str) -> Column:
+    """Mean of the field ``value`` of an array of structs, each counting
+    ``weight`` times; null for an empty array."""
+    n = total(as_col(c)[weight])
+    return F.when(n > 0, F.aggregate(as_col(c), F.lit(0.0), lambda s, x: s + x[value].cast("double") * x[weight]) / n)
+
+
 def contains_value(c, value) -> Column:
     """Membership that is false, never null, for a null array or needle."""
     v = F.lit(value) if not isinstance(value, Column) else value

@@ -18,7 +18,7 @@ from roadpulse.functions.text import (
     pad_left,
     strict_int,
 )
-from roadpulse.functions.arrays import array_maximum, array_mean, array_minimum
+from roadpulse.functions.arrays import array_maximum, array_minimum, total, weighted_mean
 from roadpulse.functions.times import (
     day_key,
     event_time,
@@ -258,15 +258,20 @@ FROM f GROUP BY camera_id
 
 
 def vehicle_speed_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per plate: its speeds as an array, with their mean, max and min."""
+    """Per plate: its speeds as an array, with their mean, max and min.
+
+    The array holds each distinct speed once with its number of passages, so
+    it stays short for plates that hold a large share of all rows."""
     df = _flow(spark, tables_dir).where(is_present("car"))
-    speeds = df.groupBy("car").agg(F.collect_list("speed").alias("speeds"))
+    speeds = df.groupBy("car", "speed").agg(F.count("speed").alias("n"))
+    known = F.when(F.col("speed").isNotNull(), F.struct("speed", "n"))
+    speeds = speeds.groupBy("car").agg(F.collect_list(known).alias("speeds"))
     return speeds.select(
         "car",
-        F.size("speeds").cast("int").alias("n_speeds"),
-        array_mean("speeds").alias("mean_speed"),
-        array_maximum("speeds").alias("max_speed"),
-        array_minimum("speeds").alias("min_speed"),
+        total("speeds.n").cast("int").alias("n_speeds"),
+        weighted_mean("speeds", "speed", "n").alias("mean_speed"),
+        array_maximum("speeds.speed").alias("max_speed"),
+        array_minimum("speeds.speed").alias("min_speed"),
     )
 
 

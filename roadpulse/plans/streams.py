@@ -33,6 +33,7 @@ from roadpulse.sources.tables import read_table, table_path
 from roadpulse.streaming import road_state as rs
 from roadpulse.streaming.jams import current_jams, jam_reports
 from roadpulse.streaming.landing import land_stream
+from roadpulse.streaming.minutes import COUNTS, finished_minutes, latest_minute, minute_counts, stored_counts
 from roadpulse.streaming.partials import merge_counts, read_partials, run_partials
 from roadpulse.streaming.runner import drain, run_micro_batches, with_trigger
 from roadpulse.streaming.watchlist import (
@@ -288,50 +289,34 @@ def stream_watchlist_hit_counts(spark: SparkSession, tables_dir: str, every: str
 # ---------------------------------------------------------------- counts
 
 
-_MINUTE_COUNTS = T.StructType(
-    [
-        T.StructField("minute", T.StringType()),
-        T.StructField("area_id", T.StringType()),
-        T.StructField("road_id", T.StringType()),
-        T.StructField("flow_count", T.LongType()),
-    ]
-)
-
-
-def _minute_counts(batch: DataFrame) -> DataFrame:
-    f = batch.select(*passage_fields("value"), minute_key("ingest_ts").alias("minute"))
-    return flowops.road_flow(f, ("minute", "area_id", "road_id"))
-
-
 def stream_minute_road_flow(spark: SparkSession, tables_dir: str, every: str | None = None, state: str | None = None) -> DataFrame:
-    """Passages per arrival minute, area and road, over the whole stream."""
+    """Passages per arrival minute, area and road, over the whole stream.
+
+    The counts of each finished minute are reported under ``finished`` in the
+    state folder; the result has those of open minutes too."""
     run = state or run_dir(spark, "minute-flow")
-    drain(run_partials(messages_stream(spark, tables_dir), _minute_counts, f"{run}/partials", f"{run}/checkpoint", every))
-    return merge_counts(read_partials(spark, f"{run}/partials", _MINUTE_COUNTS), ("minute", "area_id", "road_id"), ("flow_count",))
+    step = finished_minutes(run, batch_files(f"{run}/finished"))
+    drain(run_micro_batches(messages_stream(spark, tables_dir), step, f"{run}/checkpoint", every))
+    return minute_counts(stored_counts(spark, run))
 
 
 def stream_area_top_roads(spark: SparkSession, tables_dir: str, k: int = 3, every: str | None = None, state: str | None = None) -> DataFrame:
     """Each area's top roads for every arrival minute as the feed flows.
 
-    Each batch writes its partial counts, then recomputes the top roads of
-    the minutes it touched from all partials and replaces those minutes in
-    the keyed top-roads table.
-    """
+    A minute's top roads are put into the keyed table when it is finished, and
+    again if late messages change it; the result has those of open minutes too."""
     run = state or run_dir(spark, "stream-top-roads")
-    partial_root, table_root = f"{run}/partials", f"{run}/top_roads"
+    columns = ["row_key", "minute", "area_id", "road_id", "flow_count"]
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        _minute_counts(batch).write.mode("overwrite").parquet(f"{partial_root}/batch={batch_id}")
-        mine = spark.read.schema(_MINUTE_COUNTS).parquet(f"{partial_root}/batch={batch_id}")
-        touched = mine.select("minute").distinct()
-        allp = read_partials(spark, partial_root, _MINUTE_COUNTS).join(touched, "minute", "left_semi")
-        counts = merge_counts(allp, ("minute", "area_id", "road_id"), ("flow_count",))
-        top = flowops.rank_roads(counts, ("minute", "area_id")).where(F.col("rank") <= k).drop("rank")
-        write_keyed(top.select(row_key("area_id", "minute", "road_id").alias("row_key"), "minute", "area_id", "road_id", "flow_count"), table_root, "minute")
+    def top(counts: DataFrame) -> DataFrame:
+        best = flowops.rank_roads(counts, ("minute", "area_id")).where(F.col("rank") <= k)
+        return best.select(row_key("area_id", "minute", "road_id").alias("row_key"), *columns[1:])
 
+    step = finished_minutes(run, lambda counts, batch_id: write_keyed(top(counts).repartition("minute"), f"{run}/top_roads", "minute"))
     drain(run_micro_batches(messages_stream(spark, tables_dir), step, f"{run}/checkpoint", every))
-    schema = T.StructType([T.StructField("row_key", T.StringType())] + list(_MINUTE_COUNTS.fields))
-    return spark.read.schema(schema).parquet(table_root).select("row_key", "minute", "area_id", "road_id", "flow_count")
+    still_open = stored_counts(spark, run).where(F.col("minute") >= F.lit(latest_minute(spark, run)))
+    table = read_partials(spark, f"{run}/top_roads", f"row_key string, {COUNTS}")
+    return table.select(columns).union(top(minute_counts(still_open)))
 
 
 _CAMERA = T.StructType(

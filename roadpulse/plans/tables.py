@@ -1,10 +1,9 @@
 """Jobs that maintain the keyed result tables.
 
 The stored tables are brought into the working layout once (the top-roads
-table partitioned by minute), then each job rewrites only what it touches:
-a single-minute job replaces that minute's partition with dynamic partition
-overwrite; a backfill writes a complete new snapshot.  Every job returns the
-table as read back after its write.
+table partitioned by minute) for upserts, which rewrite that minute's partition
+only; jobs that replace whole minutes write a complete new snapshot.  Every job
+returns the table as read back after its write.
 """
 
 from __future__ import annotations
@@ -49,15 +48,23 @@ def read_rank_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RANK_STORE_SCHEMA).parquet(path).select(*RANK_COLUMNS)
 
 
+def _replaced(spark: SparkSession, tables_dir: str, fresh: DataFrame, minutes: DataFrame) -> DataFrame:
+    """The stored top-roads table with the rows of ``minutes`` replaced by ``fresh``, as a new snapshot."""
+    stored = read_table(spark, tables_dir, "road_rank_store").select(*RANK_COLUMNS)
+    table = replace_minutes(stored, fresh.select(*RANK_COLUMNS), minutes)
+    path = run_dir(spark, "road-rank-store") + "/snapshot"
+    write_snapshot(table, path)
+    return spark.read.schema(RANK_STORE_SCHEMA).parquet(path)
+
+
 def area_top_roads_job(spark: SparkSession, tables_dir: str, time: str = DEFAULT_MINUTE, k: int = 3) -> DataFrame:
     """Recompute one minute's top roads and replace that minute's stored
-    rows (even of roads that left the top).  An unknown minute changes
-    nothing, because no partition is written."""
+    rows, even of roads that left the top or if no road is left.  An unknown
+    minute changes nothing."""
     apply_job_conf(spark)
-    store = open_rank_store(spark, tables_dir)
-    writes = rank_writes(read_table(spark, tables_dir, "car_flow"), time, k)
-    write_keyed(writes, store)
-    return read_rank_store(spark, store)
+    flow = read_table(spark, tables_dir, "car_flow")
+    known = flow.where(F.col("time") == time).select("time").limit(1)
+    return _replaced(spark, tables_dir, rank_writes(flow, time, k), known)
 
 
 def upsert_rank_rows(spark: SparkSession, tables_dir: str, time: str = DEFAULT_MINUTE, k: int = 3) -> DataFrame:
@@ -80,18 +87,7 @@ def rank_store_backfill(spark: SparkSession, tables_dir: str, k: int = 3) -> Dat
     apply_job_conf(spark)
     flow = read_table(spark, tables_dir, "car_flow")
     fresh = flowops.top_roads_every_minute(flow, k).withColumn("written_at", F.current_timestamp())
-    touched = flow.select("time").distinct()
-    stored = read_table(spark, tables_dir, "road_rank_store").select(*RANK_COLUMNS)
-    kept = stored.join(touched, "time", "left_anti").select(*RANK_COLUMNS)
-    table = kept.unionByName(fresh.select(*RANK_COLUMNS))
-    path = run_dir(spark, "road-rank-store") + "/snapshot"
-    write_snapshot(table, path)
-    return spark.read.schema(RANK_STORE_SCHEMA).parquet(path)
-
-
-def replace_rank_minutes(current: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The top-roads table with the minutes of ``fresh`` replaced."""
-    return replace_minutes(current, fresh, "time")
+    return _replaced(spark, tables_dir, fresh, flow.select("time").distinct())
 
 
 def prune_road_state_versions(spark: SparkSession, tables_dir: str, n: int = 60) -> DataFrame:

@@ -21,12 +21,10 @@ def upsert_keyed(current: DataFrame, writes: DataFrame, keys=("row_key",)) -> Da
     return tagged.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "_w")
 
 
-def replace_minutes(current: DataFrame, fresh: DataFrame, minute_col: str = "time") -> DataFrame:
-    """The table after replacing every minute present in ``fresh``: stored
-    rows of those minutes are dropped, all others stay."""
-    touched = fresh.select(minute_col).distinct()
-    kept = current.join(touched, minute_col, "left_anti")
-    return kept.unionByName(fresh)
+def replace_minutes(current: DataFrame, fresh: DataFrame, minutes: DataFrame) -> DataFrame:
+    """The table with all rows of ``minutes`` (time) replaced by ``fresh``; a
+    minute without fresh rows is left empty, all others stay."""
+    return current.join(minutes, "time", "left_anti").select(current.columns).unionByName(fresh)
 
 
 def keep_versions(versions: DataFrame, keys=("road_id",), order=("written_at",), n: int = 60) -> DataFrame:

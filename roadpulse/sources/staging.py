@@ -9,13 +9,15 @@ from pyspark.sql import types as T
 STAGING_SCHEMA = T.StructType([T.StructField("line", T.StringType()), T.StructField("time", T.StringType())])
 
 
-def read_staging(spark: SparkSession, root: str) -> DataFrame:
+def read_staging(spark: SparkSession, root: str, skip_missing: bool = False) -> DataFrame:
     """Every committed staged line with its folder time, ``time`` a string.
 
+    ``skip_missing`` leaves out files that were deleted since.
+
     Reading the root (not a glob) lets Spark use the streaming sink's commit
     log, so files of unfinished batches are never picked up.
     """
-    return spark.read.schema(STAGING_SCHEMA).option("lineSep", "\n").text(root)
+    return spark.read.schema(STAGING_SCHEMA).option("lineSep", "\n").option("ignoreMissingFiles", skip_missing).text(root)
 
 
 def read_staged_minute(spark: SparkSession, root: str, minute: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 The file source picks up each new (rotated, complete) log file once and
 records it in the checkpoint, so a restart neither skips nor repeats a
-file.  Each line becomes one message, byte for byte; ``ingest_ts`` is the
-time of arrival in the feed.
+file.  Each line becomes one message, byte for byte, with an identity of its
+own: the file is its topic and the line's number its offset.  Jobs that read the
+feed can so tell a line that repeats from one that is delivered twice.
 """
 
 from __future__ import annotations
@@ -16,13 +17,23 @@ from roadpulse.streaming.runner import with_trigger
 
 
 def log_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.format("text").option("lineSep", "\n")
+    """A stream of feed messages, one for each line of each file in ``folder``.
+
+    A file is read whole by one task, as lines are numbered within it; log
+    rotation keeps files small enough for that.
+    """
+    reader = spark.readStream.format("text").option("wholetext", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.load(folder)
-    return lines.select(
-        F.col("value"),
-        F.col("_metadata.file_path").alias("source_file"),
+    # What follows the last line break is no line if it is empty.
+    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)
+    files = reader.load(folder).select("value", F.col("_metadata.file_path").alias("topic")).where("value != ''")
+    return files.select("topic", F.posexplode(lines).alias("msg_offset", "value")).select(
+        F.col("msg_offset").cast("long"),
+        F.lit(0).alias("topic_partition"),
+        "topic",
+        F.lit(None).cast("string").alias("msg_key"),
+        "value",
         F.current_timestamp().alias("ingest_ts"),
     )
 

@@ -10,6 +10,7 @@ from roadpulse.operators.records import decode_passages, row_key, validate_passa
 from roadpulse.operators.road_state import road_state
 from roadpulse.operators.settings import extract_attributes, reshape_lists, update_attribute
 from roadpulse.operators.watchlist import match_watchlist
+from roadpulse.plans import tables
 from roadpulse.schema import FLOW_SCHEMA
 from roadpulse.sinks.keyed import keep_versions, upsert_keyed
 
@@ -139,3 +140,15 @@ def test_settings_reshaping(spark):
     r = reshape_lists(df, "b").first()
     assert (r["trimmed"], r["cameras"], r["distinct_ids"], r["has_camera"], r["packed"]) == (
         ",a,b,,a,", ["", "", "a", "b", "", "a"], ["a", "b"], True, "a,b")
+
+
+def test_a_minute_whose_rows_lack_ids_loses_its_stored_roads(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    stored = spark.read.parquet(f"{folder}/road_rank_store.parquet")
+    minute = stored.agg(F.min("time")).first()[0]
+    flow = spark.read.parquet(f"{folder}/car_flow.parquet").where(F.col("time") == minute)
+    flow.withColumn("road_id", F.lit(None).cast("string")).write.parquet(str(tmp_path / "car_flow.parquet"))
+    stored.write.parquet(str(tmp_path / "road_rank_store.parquet"))
+    left = tables.area_top_roads_job(spark, str(tmp_path), minute)
+    assert left.count() == stored.where(F.col("time") != minute).count() < stored.count()
+    assert tables.area_top_roads_job(spark, str(tmp_path), "209901010000").count() == stored.count()

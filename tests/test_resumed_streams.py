@@ -6,7 +6,9 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from roadpulse.functions.times import minute_key
 from roadpulse.plans import streams
 from roadpulse.sinks.files import previous_minute_key
 from roadpulse.sources.feed import covered, with_offsets
@@ -85,3 +87,14 @@ def test_compaction_replaces_one_minute_of_an_existing_table(spark, data_root, t
     files = [f for f in os.listdir(f"{table}/time={minute}") if f.endswith(".parquet")]
     assert 1 <= len(files) <= 6
     assert _rows(spark.read.schema(full.schema).parquet(table)) == everything
+
+
+def test_minutes_are_reported_when_the_feed_has_passed_them(spark, data_root, tmp_path):
+    whole, state = f"{data_root}/sf0.001", str(tmp_path / "state")
+    feed = spark.read.parquet(f"{whole}/camera_feed.parquet").withColumn("m", minute_key("ingest_ts"))
+    middle = feed.selectExpr("percentile_disc(0.5) WITHIN GROUP (ORDER BY m)").first()[0]
+    for part in (feed.where(F.col("m") <= middle), feed.where(F.col("m") > middle)):
+        part.drop("m").coalesce(1).write.mode("append").parquet(str(tmp_path / "camera_feed.parquet"))
+        counts = streams.stream_minute_road_flow(spark, str(tmp_path), state=state)
+        reported, latest = spark.read.parquet(f"{state}/finished"), counts.agg(F.max("minute")).first()[0]
+        assert _rows(reported.drop("batch").select(counts.columns)) == _rows(counts.where(F.col("minute") < latest))
