@@ -34,20 +34,20 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     """The vocabulary of a ``tokenizers`` JSON file, once per Python process.
 
     The ids equal those of the ``tokenizers`` library, at several times its
-    speed.  Special tokens stay out: their strings in a text are plain text.
+    speed, also where a text holds the string of a special token.
     """
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
     if spec["model"]["type"] != "BPE" or (spec.get("pre_tokenizer") or {}).get("type") != "ByteLevel":
         raise ValueError(f"{path} is not a byte-level BPE vocabulary")
-    byte, special = _byte_of_char(), {t["content"] for t in spec.get("added_tokens", [])}
+    byte, special = _byte_of_char(), {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
     ranks = {bytes(byte[c] for c in word): i for word, i in spec["model"]["vocab"].items() if word not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def text_ids(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
     """A document's ids, closed by ``END_ID``; a null text counts as empty."""
-    return np.array([*encoding.encode_ordinary(text or ""), END_ID], dtype="<u4")
+    return np.array([*encoding.encode(text or "", allowed_special="all"), END_ID], dtype="<u4")
 
 
 def cut_points(n: int, capacity: int) -> list[int]:

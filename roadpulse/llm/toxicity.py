@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -53,22 +54,23 @@ class ToxicityModel:
     weights: dict[bytes, float]
     bias: float = 0.0
     floor: float = 0.0
-    _words: dict[bytes, float] = field(default_factory=dict)
+    _words: dict[bytes, tuple[bytes, ...]] = field(default_factory=dict)
 
-    def word_weight(self, word: bytes) -> float:
+    def known_terms(self, word: bytes) -> tuple[bytes, ...]:
         found = self._words.get(word)
         if found is None:
             if len(self._words) >= CACHED_WORDS:
                 self._words.clear()
-            found = self._words[word] = sum(self.weights.get(t, 0.0) for t in terms_of(word))
+            found = self._words[word] = tuple(t for t in terms_of(word) if t in self.weights)
         return found
 
     def score(self, text: str | None) -> tuple[float, list[tuple[int, float]]]:
         """The document's score; number and score of each sentence with known terms."""
-        weight, clean, found = self.word_weight, 1.0 - self.floor, []
+        known, clean, found = self.known_terms, 1.0 - self.floor, []
         for i, words in enumerate(sentences_of(text)):
-            total = sum(map(weight, set(words)))
-            if total:
+            terms = {*chain.from_iterable(map(known, {*words}))}  # each counts once, as in training
+            if terms:
+                total = sum(map(self.weights.get, sorted(terms)))
                 p = float(1 / (1 + np.exp(-np.clip(self.bias + total, -30, 30))))
                 clean *= 1 - p
                 found.append((i, p))
