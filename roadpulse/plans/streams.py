@@ -190,9 +190,9 @@ def stream_validated_passages(spark: SparkSession, tables_dir: str, every: str |
 def run_road_state(spark: SparkSession, tables_dir: str, every: str | None = None, state: str | None = None) -> str:
     """Run the road-state stream against the stored versions; returns its folder."""
     run = state or run_dir(spark, "road-state")
-    rs.init_store(read_table(spark, tables_dir, "road_state_store"), f"{run}/store")
+    rs.init_store(read_table(spark, tables_dir, "road_state_store"), run)
     stream = messages_stream(spark, tables_dir)
-    drain(run_micro_batches(stream, rs.road_state_batch(f"{run}/panes", f"{run}/store"), f"{run}/checkpoint", every))
+    drain(run_micro_batches(stream, rs.road_state_batch(run), f"{run}/checkpoint", every))
     return run
 
 
@@ -200,13 +200,13 @@ def road_state_stream(spark: SparkSession, tables_dir: str, every: str | None =
     """Per road and window end (30 s windows sliding by 1 s of arrival
     time): speed sum, passages and truncating mean, over the whole stream."""
     run = run_road_state(spark, tables_dir, every, state)
-    return rs.final_windows(spark, f"{run}/panes")
+    return rs.latest_windows(rs.read_windows(spark, run)).drop("written_at")
 
 
 def road_state_store_after_stream(spark: SparkSession, tables_dir: str, every: str | None = None, state: str | None = None) -> DataFrame:
     """The versioned road-state table after the stream wrote every window."""
     run = run_road_state(spark, tables_dir, every, state)
-    return rs.latest_store(spark, f"{run}/store")
+    return rs.store_after(spark, run)[1]
 
 
 def stream_road_jams(spark: SparkSession, tables_dir: str, below: int = 20, every: str | None = None, state: str | None = None) -> DataFrame:

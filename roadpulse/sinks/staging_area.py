@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.session import run_dir
+from roadpulse.session import delete_folder, run_dir
 from roadpulse.sources.staging import read_staging
 from roadpulse.streaming.landing import land_stream
 from roadpulse.streaming.runner import drain
@@ -45,8 +45,6 @@ class StagingArea:
         stored = flow.groupBy(F.col("time").alias("minute")).agg(F.count(F.lit(1)).alias("table_rows"))
         report = staged.join(stored, "minute", "left").withColumn("table_rows", F.coalesce("table_rows", F.lit(0)))
         report = report.withColumn("cleared", F.col("table_rows") == F.col("staged_lines")).checkpoint()
-        hadoop = self.spark._jvm.org.apache.hadoop.fs
-        files = hadoop.Path(self.root).getFileSystem(self.spark._jsc.hadoopConfiguration())
         for row in report.where("cleared").select(F.explode("folders").alias("time")).toLocalIterator():
-            files.delete(hadoop.Path(f"{self.root}/time={row['time']}"), True)
+            delete_folder(self.spark, f"{self.root}/time={row['time']}")
         return report.select("minute", "staged_lines", "table_rows", "cleared")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from roadpulse.functions.times import minute_key
 from roadpulse.plans import streams
 from roadpulse.sinks.files import previous_minute_key
-from roadpulse.sources.feed import covered, with_offsets
+from roadpulse.sources.feed import covered, dedup_messages, with_offsets
+from roadpulse.streaming import road_state
 
 JOBS = [
     streams.road_state_store_after_stream,
@@ -98,3 +99,22 @@ def test_minutes_are_reported_when_the_feed_has_passed_them(spark, data_root, tm
         counts = streams.stream_minute_road_flow(spark, str(tmp_path), state=state)
         reported, latest = spark.read.parquet(f"{state}/finished"), counts.agg(F.max("minute")).first()[0]
         assert _rows(reported.drop("batch").select(counts.columns)) == _rows(counts.where(F.col("minute") < latest))
+
+
+def test_snapshots_of_the_road_state_table_change_nothing_and_replace_each_other(spark, data_root, tmp_path):
+    tables, feed = f"{data_root}/sf0.001", f"{data_root}/sf0.001/camera_feed.parquet"
+    stored, rows = spark.read.parquet(f"{tables}/road_state_store.parquet"), spark.read.parquet(feed)
+    cuts = rows.selectExpr("percentile_approx(unix_micros(ingest_ts), array(0.3, 0.5, 0.8))").first()[0]
+    batches = [rows.where(f"unix_micros(ingest_ts) > {a} AND unix_micros(ingest_ts) <= {b}") for a, b in zip([0, *cuts], [*cuts, 2**62])]
+    results = []
+    for every in (1, 100):
+        root = str(tmp_path / str(every))
+        road_state.init_store(stored, root)
+        step = road_state.road_state_batch(root, snapshot_every=every)
+        for i, batch in enumerate(batches):
+            step(dedup_messages(batch), i)
+            if i == 1:
+                step(dedup_messages(batch), i)  # a batch that is run again
+        results.append(_rows(road_state.store_after(spark, root)[1]))
+    assert results[0] == results[1] and len(results[0]) > 60
+    assert sorted(os.listdir(tmp_path / "1" / "store")) == ["v=0", "v=4"]
