@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.text import is_blank, is_present
@@ -90,3 +90,24 @@ def camera_activity(flow: DataFrame) -> DataFrame:
             F.count(F.when(t.isNull(), 1)).alias("bad_time_rows"),
         )
     )
+
+
+def camera_calibration(flow: DataFrame) -> DataFrame:
+    """Each camera's mean speed beside that of the other cameras on its roads in the same hours.
+
+    ``flow``: (camera_id, road_id, hour, speed) without nulls.  Passages of
+    hours in which no other camera measured on the road are left out.  Output:
+    camera_id, passages, own_speed, expected_speed and their ratio, null if
+    nothing but standstill is expected.  What the others measured is the road's
+    sum less the camera's own, so no passages are compared with each other.
+    """
+    own = flow.groupBy("camera_id", "road_id", "hour").agg(F.count(F.lit(1)).alias("n"), F.sum("speed").alias("total"))
+    on_road = Window.partitionBy("road_id", "hour")
+    others, their_total = F.sum("n").over(on_road) - F.col("n"), F.sum("total").over(on_road) - F.col("total")
+    both = own.select("camera_id", "n", "total", others.alias("others"), their_total.alias("their_total")).where("others > 0")
+    sums = both.groupBy("camera_id").agg(
+        F.sum("n").alias("passages"), F.sum("total").alias("total"), F.sum(F.col("n") * F.col("their_total") / F.col("others")).alias("expected")
+    )
+    mean = lambda c: F.col(c) / F.col("passages")
+    ratio = F.when(F.col("expected") != 0, F.col("total") / F.col("expected"))
+    return sums.select("camera_id", "passages", mean("total").alias("own_speed"), mean("expected").alias("expected_speed"), ratio.alias("ratio"))

@@ -158,3 +158,21 @@ def near_misses(flow: DataFrame, watchlist: DataFrame) -> DataFrame:
     # Equal plates meet at every place; the first one counts.
     once = met.where(~same | (F.col("key.place") == 1))
     return once.select("car", "listed_car", F.when(same, 0).otherwise(1).alias("differences"), "passages")
+
+
+def last_sightings(edits: DataFrame, sightings: DataFrame, place: list[str]) -> DataFrame:
+    """Each addition to the list with where the plate had last been seen by then: (edit_id, car, edit_ts, seen_at, *place).
+
+    ``sightings``: (car, seen_at, *place).  Of several sightings at one moment
+    the greatest place counts.  Every sighting belongs to the first addition of
+    its plate that follows it, so a plate's rows are summed up where they are,
+    and only one sighting per addition is put in order of time.
+    """
+    added = normalized_edits(edits).where("action = 'add' AND car != ''").drop("action")
+    moments = added.groupBy("car").agg(F.collect_set("edit_ts").alias("moments"))
+    known = sightings.dropna(subset=["seen_at"]).join(moments, "car")
+    following = F.array_min(F.filter("moments", lambda m: m >= F.col("seen_at"))).alias("edit_ts")
+    latest = known.select("car", following, F.struct("seen_at", *place).alias("seen")).where("edit_ts IS NOT NULL").groupBy("car", "edit_ts").agg(F.max("seen").alias("seen"))
+    so_far = Window.partitionBy("car").orderBy("edit_ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = added.join(latest, ["car", "edit_ts"], "left").withColumn("seen", F.max("seen").over(so_far))
+    return found.select("edit_id", "car", "edit_ts", "seen.*")

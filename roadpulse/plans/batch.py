@@ -823,7 +823,7 @@ WHERE s.road_std > 0 AND abs(f.speed - s.road_mean) > 3 * s.road_std
 
 
 def forecast_road_flow(spark: SparkSession, tables_dir: str, horizon: int = 60) -> DataFrame:
-    """Per-road passages per minute over the next hour, from each road's mean."""
+    """Per-road passages per minute over the next hour, from the present level and trend of all roads."""
     from roadpulse.operators.forecast import forecast_flow
 
     return forecast_flow(_flow(spark, tables_dir), horizon)

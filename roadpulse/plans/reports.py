@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.times import event_time, hour_key, parse_minute_key
 from roadpulse.operators import watchlist
 from roadpulse.operators.flow import flow_against_day_before
-from roadpulse.operators.quality import UNREAD_PLATE
+from roadpulse.operators.quality import UNREAD_PLATE, camera_calibration
 from roadpulse.operators.records import passage_fields
 from roadpulse.operators.trips import vehicle_trips
 from roadpulse.plans import sql as q
@@ -45,6 +45,21 @@ def road_flow_against_yesterday(spark: SparkSession, tables_dir: str) -> DataFra
     return flow_against_day_before(today, earlier)
 
 
+def camera_speed_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cameras whose speeds differ from those of others on the same road and hour, to find ones to recalibrate."""
+    apply_job_conf(spark)
+    flow = read_table(spark, tables_dir, "car_flow").where("speed BETWEEN 0 AND 259")
+    return camera_calibration(flow.select("camera_id", "road_id", F.substring("time", 1, 10).alias("hour"), "speed").dropna())
+
+
+def listed_plate_last_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each plate had last been seen when it was put on the watchlist."""
+    apply_job_conf(spark)
+    place = ["camera_id", "road_id", "area_id"]
+    seen = read_table(spark, tables_dir, "car_flow").select("car", event_time("action_time").alias("seen_at"), *place)
+    return watchlist.last_sightings(read_table(spark, tables_dir, "watchlist_edits"), seen, place)
+
+
 def _folded(c: str) -> str:
     full, narrow = "".join(chr(0xFF01 + i) for i in range(94)), "".join(chr(0x21 + i) for i in range(94)).replace("'", "''")
     return f"translate(trim(translate({c}, '{full}', '{narrow}'), ' ' || chr(12288)), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
@@ -79,3 +94,20 @@ b AS (SELECT time_bucket(INTERVAL 5 MINUTES, try_strptime(time, '%Y%m%d%H%M')) +
 SELECT timezone('UTC', begins) AS range_start, road_id, coalesce(a.n, 0) AS today, coalesce(b.n, 0) AS yesterday, coalesce(a.n, 0) - coalesce(b.n, 0) AS change
 FROM a FULL JOIN b USING (begins, road_id) WHERE begins IN (SELECT begins FROM a)
 """
+
+CAMERA_SPEED_CALIBRATION_SQL = """
+WITH f AS (SELECT camera_id, road_id, substr(time, 1, 10) AS hour, count(*) AS n, sum(speed) AS s FROM car_flow
+           WHERE camera_id IS NOT NULL AND road_id IS NOT NULL AND speed BETWEEN 0 AND 259 GROUP BY 1, 2, 3),
+o AS (SELECT a.camera_id, a.n, a.s, sum(b.s) / sum(b.n) AS expected FROM f a JOIN f b USING (road_id, hour)
+      WHERE a.camera_id != b.camera_id GROUP BY a.camera_id, road_id, hour, a.n, a.s)
+SELECT camera_id, sum(n)::BIGINT AS passages, sum(s)::DOUBLE / sum(n) AS own_speed, sum(n * expected) / sum(n) AS expected_speed,
+       sum(s)::DOUBLE / nullif(sum(n * expected), 0) AS ratio
+FROM o GROUP BY camera_id
+"""
+
+LISTED_PLATE_LAST_SIGHTINGS_SQL = f"""
+WITH a AS (SELECT edit_id, car, edit_ts FROM watchlist_edits WHERE lower(trim(action)) = 'add' AND car != ''),
+f AS (SELECT car, {q.utc(q.event_time_naive('action_time'))} AS seen_at, camera_id, road_id, area_id FROM car_flow WHERE car IN (SELECT car FROM a))
+SELECT edit_id, a.car, edit_ts, seen_at, camera_id, road_id, area_id FROM a LEFT JOIN f ON a.car = f.car AND seen_at <= edit_ts
+QUALIFY row_number() OVER (PARTITION BY edit_id ORDER BY seen_at DESC NULLS LAST, camera_id DESC NULLS LAST, road_id DESC NULLS LAST, area_id DESC NULLS LAST) = 1
+"""

@@ -49,16 +49,22 @@ def test_sample_does_not_depend_on_the_file_splits(spark, data_root):
     assert found[0] == found[1] and found[0]
 
 
-def test_forecast_covers_every_road_and_is_near_its_mean(spark, data_root):
-    flow = spark.read.parquet(f"{data_root}/sf0.01/car_flow.parquet")
-    past, later = flow.where("time < '202603012300'"), flow.where("time >= '202603012300'")
-    got = forecast_flow(past).groupBy("road_id").agg(F.count("*").alias("n"), F.sum("predicted_flow").alias("p")).collect()
-    assert {r["road_id"] for r in got} == {r[0] for r in past.where("road_id IS NOT NULL").select("road_id").distinct().collect()}
-    assert all(r["n"] == 60 for r in got)
-    count = lambda df: {r["road_id"]: r["count"] for r in df.groupBy("road_id").count().collect()}
-    mean, real = {k: v / 23 for k, v in count(past).items()}, count(later)
-    error = lambda p: sum((p[r] - real.get(r, 0)) ** 2 for r in p)
-    assert error({r["road_id"]: r["p"] for r in got}) <= 1.001 * error({r["road_id"]: mean[r["road_id"]] for r in got})
+def test_forecast_beats_the_mean_and_the_last_hour_on_later_hours(spark, data_root):
+    minute = F.substring("time", 9, 2).cast("int") * 60 + F.substring("time", 11, 2).cast("int")
+    flow = spark.read.parquet(f"{data_root}/sf0.01/car_flow.parquet").where("road_id IS NOT NULL").select("road_id", "time", minute.alias("m")).cache()
+    counts = {(r["road_id"], r["m"]): r["count"] for r in flow.groupBy("road_id", "m").count().collect()}
+    errors = [0.0, 0.0, 0.0]
+    for start in range(13 * 60, 23 * 60, 180):
+        known = flow.where(F.col("m") < start)
+        roads = {r["road_id"] for r in known.select("road_id").distinct().collect()}
+        found = forecast_flow(known).collect()
+        assert len(found) == 60 * len(roads)
+        mean, last = ({road: sum(counts.get((road, m), 0) for m in range(a, start)) / (start - a) for road in roads} for a in (0, start - 60))
+        for r in found:
+            real = counts.get((r["road_id"], start + r["step"] - 1), 0)
+            for i, guess in enumerate((r["predicted_flow"], mean[r["road_id"]], last[r["road_id"]])):
+                errors[i] += (guess - real) ** 2
+    assert errors[0] < 0.97 * min(errors[1:])
 
 
 def test_trailing_line_breaks_are_not_valid(spark):

@@ -2,6 +2,7 @@
 with the rows of one run over the whole feed, also if one partition of the feed
 is read to its end before the others."""
 
+import datetime as dt
 import os
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.times import minute_key
 from roadpulse.plans import streams
+from roadpulse.schema import FEED_SCHEMA
 from roadpulse.sinks.files import previous_minute_key
 from roadpulse.sources.feed import covered, dedup_messages, with_offsets
 from roadpulse.streaming import road_state
@@ -118,3 +120,16 @@ def test_snapshots_of_the_road_state_table_change_nothing_and_replace_each_other
         results.append(_rows(road_state.store_after(spark, root)[1]))
     assert results[0] == results[1] and len(results[0]) > 60
     assert sorted(os.listdir(tmp_path / "1" / "store")) == ["v=0", "v=4"]
+
+
+def test_a_changed_watchlist_counts_from_the_next_batch(spark, tmp_path):
+    at = dt.datetime(2026, 3, 2, 8, tzinfo=dt.timezone.utc)
+    line = "2026-03-02\t0001\t00001\t{}\t2026-03-02 08:00:00\t50\t1\t00"
+    alerts = []
+    for batch, listed in enumerate((["A1", "B2"], ["B2", "C3"])):
+        rows = [(10 * batch + i, 0, "t", None, line.format(car), at) for i, car in enumerate(("A1", "B2", "C3"))]
+        spark.createDataFrame(rows, FEED_SCHEMA).write.mode("append").parquet(str(tmp_path / "camera_feed.parquet"))
+        spark.createDataFrame([(c,) for c in listed], "car string").write.mode("overwrite").parquet(str(tmp_path / "control_cars.parquet"))
+        got = streams.watchlist_alert_stream(spark, str(tmp_path), state=str(tmp_path / "state"))
+        alerts.append(sorted(r["car"] for r in got.collect()))
+    assert alerts == [["A1", "B2"], ["A1", "B2", "B2", "C3"]]
