@@ -3,9 +3,8 @@
 A window is half-open, ``size`` long and ends on every whole ``slide``; a row
 at time ``t`` lies in the windows ending at ``floor(t) + 1 s`` up to
 ``floor(t) + size``.  Rows are first combined into one-second panes per road,
-so each pane, not each row, is expanded into the windows it belongs to: at
-30 s / 1 s the expansion is 30 rows per (road, second) instead of 30 per
-passage.
+so the windows are made from a few rows per (road, second) instead of from all
+passages.
 """
 
 from __future__ import annotations
@@ -13,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Seconds of windows that are summed up in one run; longer than a window.
+BLOCK_S = 600
+
 
 def speed_panes(df: DataFrame, time_col: str, keys=("road_id",)) -> DataFrame:
     """Per key and whole second of ``time_col``: speed sum and count.
@@ -32,21 +34,27 @@ def speed_panes(df: DataFrame, time_col: str, keys=("road_id",)) -> DataFrame:
 
 def windows_from_panes(panes: DataFrame, size_s: int = 30, keys=("road_id",)) -> DataFrame:
     """Combine one-second panes into windows of ``size_s`` seconds sliding by
-    one second; one row per key and window end holding at least one row."""
+    one second; one row per key and window end holding at least one row.
+
+    A pane enters the windows at one second and leaves them at another.  Running
+    sums of these changes, in blocks of time, give every window, so two or three
+    rows per pane are moved instead of one for each window that it is in.
+    """
     keys = list(keys)
-    ends = F.explode(F.sequence(F.col("pane") + 1, F.col("pane") + size_s)).alias("end_s")
-    return (
-        panes.select(*keys, ends, "sum_speed", "sum_num")
-        .groupBy(*keys, "end_s")
-        .agg(F.sum("sum_speed").alias("sum_speed"), F.sum("sum_num").alias("sum_num"))
-        .select(
-            *keys,
-            F.timestamp_seconds(F.col("end_s")).alias("window_end"),
-            "sum_speed",
-            "sum_num",
-            F.expr("sum_speed div sum_num").alias("avg_speed"),
-        )
-    )
+    block = lambda e: F.expr(f"{e} div {BLOCK_S}")
+    change = lambda at, of, sign: F.struct(of.alias("block"), at.alias("end_s"), (F.col("sum_speed") * sign).alias("speed"), (F.col("sum_num") * sign).alias("n"))
+    timed = panes.select(*keys, "sum_speed", "sum_num", (F.col("pane") + 1).alias("enters"), (F.col("pane") + 1 + size_s).alias("leaves"))
+    enters, leaves = change(F.col("enters"), block("enters"), 1), change(F.col("leaves"), block("leaves"), -1)
+    # A pane that stays beyond its block enters the next one at its start.
+    again = change(block("leaves") * BLOCK_S, block("leaves"), 1)
+    changes = F.when(block("enters") == block("leaves"), F.array(enters, leaves)).otherwise(F.array(enters, again, leaves))
+    moved = timed.select(*keys, F.explode(changes).alias("c")).select(*keys, "c.*").repartition(*keys, "block")
+    sums = moved.groupBy(*keys, "block", "end_s").agg(F.sum("speed").alias("speed"), F.sum("n").alias("n"))
+    in_order = Window.partitionBy(*keys, "block").orderBy("end_s")
+    until = F.coalesce(F.lead("end_s").over(in_order), (F.col("block") + 1) * BLOCK_S) - 1
+    running = sums.select(*keys, "end_s", until.alias("until"), F.sum("speed").over(in_order).alias("sum_speed"), F.sum("n").over(in_order).alias("sum_num"))
+    ends = running.where("sum_num > 0").withColumn("end_s", F.explode(F.sequence("end_s", "until")))
+    return ends.select(*keys, F.timestamp_seconds("end_s").alias("window_end"), "sum_speed", "sum_num", F.expr("sum_speed div sum_num").alias("avg_speed"))
 
 
 def road_state(df: DataFrame, time_col: str = "ingest_ts", size_s: int = 30) -> DataFrame:
