@@ -25,7 +25,7 @@ LETTERS = re.compile(r"[A-Za-zÀ-ÿ]+")
 # Letter counts have a place for each value of a letter's low five bits: one for each of a-z, shared by accented ones.
 PLACES = 32
 # Distinct words that a task counts before it hands its counts on.
-WORDS_AT_ONCE = 500_000
+WORDS_AT_ONCE = 150_000
 # Words of one length in a box, about, and words from which the boxes are planned; neither changes what is found.
 BOX_WORDS, PLAN_WORDS = 40_000, 50_000
 # Words in a leaf of a task's own tree, and words compared with them in one step.
