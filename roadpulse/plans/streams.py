@@ -20,10 +20,10 @@ from pyspark.sql import types as T
 from roadpulse.functions.text import is_present
 from roadpulse.functions.times import event_time, minute_key
 from roadpulse.operators import flow as flowops
-from roadpulse.operators.records import decode_passages, filter_valid, passage_fields, row_key
+from roadpulse.operators.records import decode_passages, filter_valid, row_key
 from roadpulse.operators.road_state import road_state
 from roadpulse.plans import sql as q
-from roadpulse.schema import FEED_SCHEMA, FLOW_COLUMNS, ROAD_STATE_SCHEMA
+from roadpulse.schema import FEED_SCHEMA, FLOW_COLUMNS
 from roadpulse.session import apply_job_conf, run_dir
 from roadpulse.sinks.files import compact_all, compact_partition, register_sink_table, sync_partitions
 from roadpulse.sinks.keyed import write_keyed
