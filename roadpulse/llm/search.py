@@ -1,9 +1,10 @@
 """Exact top-k search by BM25 over an inverted index with block-max pruning.
 
 Documents are indexed in shards.  A shard keeps each term's postings and, for
-blocks of neighbouring documents, the term's largest contribution in the
-block.  Summed over a query's terms these bound every score in a block, so
-blocks that cannot reach the query's k-th best hit so far are never scored.
+blocks of documents of similar length, the term's largest contribution in the
+block.  As in block-max WAND, summed maxima bound what a document can score, so
+the longest postings are mostly left unread and documents that cannot reach the
+query's k-th best hit are never scored.
 Document frequencies and lengths are counted over all documents first; scores
 of different shards can therefore be compared, and merging their hits gives
 the exact result.
@@ -25,8 +26,10 @@ FOLD = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 QUERIES_AT_ONCE = 10_000
 SHARD_DOCUMENTS, SHARD_POSTINGS = 8_192, 4_000_000
 BLOCK = 64
-# Blocks that are scored document by document; beyond them the postings are faster.
-FEW_BLOCKS = 8
+# The weakest terms are left unread up to this share of the highest score that all terms together could give.
+UNREAD = 0.03
+# Over one in so many documents of a shard, postings are faster than the documents' own terms.
+MANY = 64
 
 
 def terms(text: str | None) -> list[bytes]:
@@ -64,6 +67,8 @@ class Shard:
         self.max_block = self.post_doc[at] // BLOCK
         self.max_score = np.maximum.reduceat(self.post_score, at) if len(at) else self.post_score
         self.max_first = np.searchsorted(at, self.first)
+        self.top = np.zeros(len(queries.weight))
+        np.maximum.at(self.top, term[order][at], self.max_score)
         self.blocks = -(-n // BLOCK)
 
     @staticmethod
@@ -73,31 +78,42 @@ class Shard:
             return np.zeros(size)
         return np.bincount(np.concatenate([group[s] for s in spans]), np.concatenate([value[s] for s in spans]), size)
 
+    def _scores(self, docs: np.ndarray, terms: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Full scores of some documents, each summed in order of its terms, so equal texts get equal scores."""
+        if len(docs) > len(self.ids) // MANY:
+            return self._sums(self.post_doc, self.post_score, self.first, terms, len(self.ids))[docs]
+        sizes = self.starts[docs + 1] - self.starts[docs]
+        ends = np.cumsum(sizes)
+        at = np.arange(sizes.sum()) + np.repeat(self.starts[docs] - ends + sizes, sizes)
+        hit = np.flatnonzero(wanted[self.term[at]])
+        return np.bincount(np.searchsorted(ends, hit, side="right"), self.score[at[hit]], len(docs))
+
     def search(self, terms: np.ndarray, wanted: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the documents that may be among the best ``k``: all positive scores from ``least`` on.
+        """Ids and scores of the documents that may be among the best ``k``: those that score at least ``least``.
 
-        ``wanted`` marks the query's terms.
+        ``wanted`` marks the query's terms, which ``terms`` lists in order.
+        Postings of the weakest terms, which are the longest, are left unread.
+        The documents that do best by the others give a score to beat; block
+        maxima bound what the unread terms can add, and only documents that can
+        still reach that score are scored in full.
         """
-        bound = self._sums(self.max_block, self.max_score, self.max_first, terms, self.blocks) * (1 + 1e-9)
-        scores = np.zeros(len(self.ids))
-        left = np.argsort(-bound)
-        for step in range(FEW_BLOCKS):
-            if step == len(left) or bound[left[step]] < least or not bound[left[step]]:
-                break
-            a, b = left[step] * BLOCK, min((left[step] + 1) * BLOCK, len(self.ids))
-            span = slice(self.starts[a], self.starts[b])
-            hit = np.flatnonzero(wanted[self.term[span]])
-            doc = np.searchsorted(self.starts[a : b + 1], hit + self.starts[a], side="right") - 1
-            scores[a:b] = np.bincount(doc, self.score[span][hit], b - a)
-            best = scores[scores > 0]
-            if len(best) >= k:
-                least = max(least, float(np.partition(best, -k)[-k]))
-        else:
-            if FEW_BLOCKS < len(left) and bound[left[FEW_BLOCKS]] >= least:
-                scores = self._sums(self.post_doc, self.post_score, self.first, terms, len(self.ids))
-        at = np.flatnonzero((scores > 0) & (scores >= least))
-        best = at[np.lexsort((self.ids[at], -scores[at]))[:k]]
-        return self.ids[best], scores[best]
+        terms = terms[self.top[terms] > 0]
+        if not len(terms):
+            return self.ids[:0], np.zeros(0)
+        ranked = terms[np.argsort(self.top[terms], kind="stable")]
+        reach = np.cumsum(self.top[ranked])
+        unread = int(np.searchsorted(reach, max(UNREAD * reach[-1], least / 2)))
+        sums = self._sums(self.post_doc, self.post_score, self.first, ranked[unread:], len(self.ids))
+        if k < len(sums):
+            best = np.argpartition(sums, -k)[-k:]
+            least = max(least, float(self._scores(best, terms, wanted).min()))
+        rest = self._sums(self.max_block, self.max_score, self.max_first, ranked[:unread], self.blocks)
+        bound = (sums + np.repeat(rest, BLOCK)[: len(sums)]) * (1 + 1e-9)
+        at = np.flatnonzero((bound >= least) & (bound > 0))
+        scores = self._scores(at, terms, wanted)
+        at, scores = at[(scores > 0) & (scores >= least)], scores[(scores > 0) & (scores >= least)]
+        best = np.lexsort((self.ids[at], -scores))[:k]
+        return self.ids[at[best]], scores[best]
 
 
 def _known(text: str | None, number: dict[bytes, int]) -> tuple[int, np.ndarray, np.ndarray]:
@@ -147,6 +163,7 @@ def _search_block(docs: DataFrame, queries: Queries, k: int) -> DataFrame:
         held: list[tuple] = []
 
         def run() -> None:
+            held.sort(key=lambda h: h[1])  # contributions fall with length, so blocks of one length have tight bounds
             shard = Shard([h[0] for h in held], [h[1] for h in held], [h[2:] for h in held], queries)
             wanted = np.zeros(len(queries.weight), dtype=bool)
             for i, own in enumerate(queries.terms):
