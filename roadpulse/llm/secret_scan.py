@@ -1,10 +1,10 @@
 """Credentials in texts: fixed patterns, and strings that look random.
 
 Two Markov models over characters, one of random strings and one of ordinary
-text, judge every long run of key characters: a run is reported when it is
-far likelier under the first.  Both learn from the corpus itself.  What the
-fixed patterns find is the sample of random strings, and the characters
-around it are the sample of ordinary ones.
+identifiers, judge every long run of key characters: a run is reported when it
+is far likelier under the first.  Both learn from the corpus itself.  What the
+fixed patterns find is the sample of random strings.  The sample of identifiers
+is made of the words around it, joined in the usual styles of names.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ RUNS = bytes(b if b in ALPHABET else 32 for b in range(256))
 LEAST_RUN = 20
 RUN = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_RUN},}}")
 # Least log-likelihood ratio of a reported run: in all, and for each character.
-LEAST_RATIO, LEAST_MEAN = 12.0, 0.4
+LEAST_RATIO, LEAST_MEAN = 12.0, 1.2
 KIND = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -56,15 +56,35 @@ def _pairs(raw: bytes) -> np.ndarray:
     return np.bincount(codes[:-1] * (OTHER + 1) + codes[1:], minlength=(OTHER + 1) ** 2)
 
 
+def identifier_pairs(text: np.ndarray) -> np.ndarray:
+    """Pair counts of names made of a text's words, from the pair counts of the text.
+
+    Every two neighbouring words are joined once as ``snake_case``,
+    ``kebab-case``, ``camelCase`` and ``UPPER_CASE``.
+    """
+    inside, ends, starts = text[:OTHER, :OTHER], text[:OTHER, OTHER], text[OTHER, :OTHER]
+    line, dash = ALPHABET.index(b"_"), ALPHABET.index(b"-")
+    capital = np.array([ALPHABET.index(bytes([b]).upper()) for b in ALPHABET])
+    names = 3.0 * inside
+    np.add.at(names, (capital[:, None], capital[None]), inside)
+    for joiner in (line, dash):
+        names[:, joiner] += ends
+        names[joiner] += starts
+    np.add.at(names[:, line], capital, ends)
+    np.add.at(names[line], capital, starts)
+    np.add.at(names, (slice(None), capital), np.outer(ends, starts) / max(starts.sum(), 1))
+    np.add.at(names, capital, inside * (starts / np.maximum(inside.sum(axis=1), 1))[:, None])  # after a capital as after its small letter
+    return names
+
+
 def ratio_table(random: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     """Log-likelihood ratio of each character after each other one.
 
     Half of the random model is even over the alphabet, for keys made of
     characters that no sample had.
     """
-    shape = (OTHER + 1, OTHER + 1)
     chance = lambda counts: (counts + 1) / (counts + 1).sum(axis=1, keepdims=True)
-    r, o = (chance(np.asarray(x, dtype=float).reshape(shape)[:OTHER, :OTHER]) for x in (random, ordinary))
+    r, o = chance(random), chance(ordinary)
     return np.log(0.5 * r + 0.5 / OTHER) - np.log(o)
 
 
@@ -90,22 +110,23 @@ def train_ratio(docs: DataFrame) -> np.ndarray:
     for r in rows:
         counts[:, r["pair"]] = r["random"], r["ordinary"]
     # A value that two patterns find is taken off twice.
-    return ratio_table(counts[0], np.maximum(counts[1], 0))
+    random, ordinary = np.maximum(counts, 0).reshape(2, OTHER + 1, OTHER + 1)
+    return ratio_table(random[:OTHER, :OTHER], identifier_pairs(ordinary))
 
 
 def secrets_in(text: str | None, ratios: np.ndarray) -> list[dict]:
     """Credentials of one text, by start and then kind: assign, access, hex, random."""
     text = text or ""
     found = [(m.start(), [*PATTERNS].index(kind), kind, m.end()) for kind, m in known_secrets(text)]
-    taken = [(start, end) for start, _, _, end in found]
     if _has_run(text):
-        for m in RUN.finditer(text):
-            if any(start < m.end() and m.start() < end for start, end in taken):
-                continue
-            codes = np.frombuffer(m[0].encode().translate(CODES), dtype=np.uint8)
-            ratio = ratios[codes[:-1], codes[1:]].sum()
-            if ratio >= max(LEAST_RATIO, LEAST_MEAN * len(codes)):
-                found.append((m.start(), len(PATTERNS), "random", m.end()))
+        at = 0
+        # Runs between known credentials, also if they touch one.
+        for start, end in [*sorted((start, end) for start, _, _, end in found), (len(text), len(text))]:
+            for m in RUN.finditer(text, at, max(at, start)):
+                codes = np.frombuffer(m[0].encode().translate(CODES), dtype=np.uint8)
+                if ratios[codes[:-1], codes[1:]].sum() >= max(LEAST_RATIO, LEAST_MEAN * len(codes)):
+                    found.append((m.start(), len(PATTERNS), "random", m.end()))
+            at = max(at, end)
     return [{"kind": kind, "start": start, "end": end} for start, _, kind, end in sorted(found)]
 
 
