@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from roadpulse.operators.graph import connected_components
 from roadpulse.plans import batch, streams, tables
 
 RANK_COLS = ["row_key", "time", "area_id", "road_id", "flow_count"]
@@ -237,3 +238,11 @@ def test_landing_restart_loses_and_repeats_nothing(spark, data_root, tmp_path):
         f"(SELECT DISTINCT topic, topic_partition, msg_offset, value, ingest_ts FROM '{data_root}/sf0.001/camera_feed.parquet')"
     ).fetchall()
     assert got == sorted(want)
+
+
+def test_components_of_paths_stars_and_single_nodes(spark):
+    links = [(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(300, 340)] + [(7, 7), (8, 9), (9, 8)]
+    nodes = spark.createDataFrame([(x,) for pair in links for x in pair] + [(1,), (None,)], "node long")
+    got = {r["node"]: r["component"] for r in connected_components(nodes, spark.createDataFrame(links, "a long, b long")).collect()}
+    path, star = dict.fromkeys(range(100, 161), 100), dict.fromkeys([*range(300, 340), 500], 300)
+    assert got == path | star | {7: 7, 8: 8, 9: 8, 1: 1, None: None}
